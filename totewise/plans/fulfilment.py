@@ -84,21 +84,29 @@ def labelled(allocs: DataFrame) -> DataFrame:
     return picklist.running_tote_volume(picklist.label_totes(coded))
 
 
+def pick_rows(allocs: DataFrame) -> DataFrame:
+    """Pick-list rows of allocations: codes, label, number in tote and printed tote id."""
+    listed = picklist.build_pick_list(labelled(allocs))
+    return (picklist.number_lines_in_tote(listed)
+            .withColumn("tote_id", picklist.prefix_tote_id("tote_code")))
+
+
 def pick_list(inp: FulfilmentInputs, profile: str | ToteProfile = "1",
               allocs: DataFrame | None = None) -> DataFrame:
     """The backfilled pick list: one row per (line, tote) with codes, label and number in tote."""
     allocs = allocs if allocs is not None else allocations(inp, profile)
-    listed = picklist.build_pick_list(labelled(allocs))
-    numbered = picklist.number_lines_in_tote(listed)
     stores = feed_ops.store_directory(cleaned_lines(inp))
-    return (picklist.backfill_pick_list(numbered, stores)
-            .withColumn("tote_id", picklist.prefix_tote_id("tote_code")))
+    return picklist.backfill_pick_list(pick_rows(allocs), stores)
+
+
+def split_rows(listed: DataFrame) -> DataFrame:
+    """The result columns of tote splitting from pick-list rows."""
+    return listed.select(*[F.col("pick_qty").alias("qty") if c == "qty" else c for c in SPLIT_COLUMNS])
 
 
 def split_totes(inp: FulfilmentInputs, profile: str | ToteProfile = "1") -> DataFrame:
     """The job's main result: one row per (line, tote) holding units."""
-    return pick_list(inp, profile).select(*[F.col("pick_qty").alias("qty") if c == "qty" else c
-                                            for c in SPLIT_COLUMNS])
+    return split_rows(pick_rows(allocations(inp, profile)))
 
 
 def rejected_lines(inp: FulfilmentInputs, profile: str | ToteProfile = "1") -> DataFrame:

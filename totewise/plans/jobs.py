@@ -20,7 +20,6 @@ from totewise.operators.numbering import assign_line_ids as _assign_line_ids
 from totewise.plans import fulfilment as ful
 from totewise.plans import manifest as man
 from totewise.plans import receipts as syn
-from totewise.session import work_dir
 from totewise.sources import writers
 from totewise.sources.tables import read_table
 
@@ -387,54 +386,56 @@ def approx_tote_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return man.tote_weight_quantiles(_history(spark, data_dir), _routes(spark, data_dir))
 
 
-def export_delivery_summary(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Write the crosstab as JSON Lines (NULLs kept) and return the records read back."""
-    path = out_path or work_dir(spark, "delivery_summary_json")
-    writers.export_json(delivery_crosstab(spark, data_dir), path)
+def export_delivery_summary(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
+    """Write the crosstab as JSON Lines (NULLs kept) to ``out_path`` and return the records read back."""
+    writers.export_json(delivery_crosstab(spark, data_dir), out_path)
     schema = "delivery_mode string, small bigint, large bigint, full_case bigint, outside bigint"
-    return spark.read.schema(schema).json(path)
+    return spark.read.schema(schema).json(out_path)
 
 
 # ---------------------------------------------------------------- archive writes
 
 ARCHIVE_COLUMNS = ["line_id", "work_date", "tote_id", "product_code", "store_id", "pick_qty"]
+DAY_TABLE_DDL = ("line_id bigint, tote_id string, store_id string, product_code string, pick_qty int, "
+                 "work_date date")
 
 
-def _new_pick_rows(inp: ful.FulfilmentInputs) -> DataFrame:
-    coded = picklist.build_tote_code(ful.allocations(inp))
+def new_pick_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run's pick-list rows in archive form: printed tote id, trimmed keys, units in the tote."""
+    coded = picklist.build_tote_code(ful.allocations(_inputs(spark, data_dir)))
     return picklist.build_pick_list(coded).select(
         "line_id", "work_date", picklist.prefix_tote_id("tote_code").alias("tote_id"),
         F.rtrim("product_code").alias("product_code"), F.rtrim("store_id").alias("store_id"),
         "pick_qty")
 
 
-def archive_pick_history(spark: SparkSession, data_dir: str, archive_path: str | None = None) -> DataFrame:
-    """Copy the archive's rows to ``archive_path``, append the run's pick list, read it back."""
-    path = archive_path or work_dir(spark, "pick_archive")
-    schema = "line_id bigint, work_date string, tote_id string, product_code string, store_id string, pick_qty int"
-    history = _history(spark, data_dir).select(*ARCHIVE_COLUMNS)
-    writers.replace_table(history, path)
-    writers.append_history(spark, path, _new_pick_rows(_inputs(spark, data_dir)), schemas.ARCHIVE_ROWS)
-    return spark.read.schema(schema).parquet(path)
+def archive_pick_history(spark: SparkSession, data_dir: str, archive_path: str) -> DataFrame:
+    """Append the run's pick list to the archive folder at ``archive_path``, then read it back.
+
+    Only rows with a tote id whose (work date, product, tote id) is not yet
+    archived are added; existing files are never rewritten.
+    """
+    writers.append_history(spark, archive_path, new_pick_rows(spark, data_dir), schemas.ARCHIVE_ROWS)
+    return spark.read.schema(schemas.ARCHIVE_ROWS).parquet(archive_path)
 
 
-def replace_day_partition(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Load the archive into a date-partitioned table, then replace the days of a new run."""
-    path = table_path or work_dir(spark, "pick_list_by_day")
-    history = _history(spark, data_dir).select(
-        "line_id", F.try_to_date("work_date", "dd/MM/yyyy").alias("work_date"), "tote_id",
-        "store_id", "product_code", "pick_qty")
-    writers.replace_table(history, path, ["work_date"])
-    coded = picklist.build_tote_code(ful.allocations(_inputs(spark, data_dir)))
-    fresh = picklist.build_pick_list(coded).select(
-        "line_id", "work_date", picklist.prefix_tote_id("tote_code").alias("tote_id"), "store_id",
-        "product_code", "pick_qty")
-    writers.replace_partitions(fresh, path, ["work_date"])
-    schema = "line_id bigint, tote_id string, store_id string, product_code string, pick_qty int, work_date date"
-    return spark.read.schema(schema).parquet(path).select(
+def replace_day_partition(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
+    """Write the run's pick list into the day-partitioned table at ``table_path``.
+
+    Only the work dates present in the new rows are replaced; every other day
+    stays as it was. A rerun gives the same table.
+    """
+    writers.replace_partitions(new_pick_rows(spark, data_dir), table_path, ["work_date"])
+    return spark.read.schema(DAY_TABLE_DDL).parquet(table_path).select(
         "line_id", "work_date", "tote_id", "store_id", "product_code", "pick_qty")
 
 
+def archive_by_day(history: DataFrame) -> DataFrame:
+    """Archive rows in the day-partitioned layout: work date as a date (NULL when not a date)."""
+    return history.select("line_id", "tote_id", "store_id", "product_code", "pick_qty",
+                          F.try_to_date("work_date", "dd/MM/yyyy").alias("work_date"))
+
+
 # ---------------------------------------------------------------- catalog
 
 def validate_catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
