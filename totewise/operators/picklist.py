@@ -10,6 +10,8 @@ numbering by tote code with a single shuffle.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -20,6 +22,9 @@ from totewise.operators.packing import GROUP
 
 TOTE = GROUP + ["tote_no"]
 
+# One volume unit of the integer loads, as an exact decimal.
+E7 = Decimal("0.0000001")
+
 
 def cluster_by_store_category(allocations: DataFrame) -> DataFrame:
     """Hash-partition allocations once for all tote and group windows."""
@@ -28,7 +33,7 @@ def cluster_by_store_category(allocations: DataFrame) -> DataFrame:
 
 def running_tote_volume(allocations: DataFrame) -> DataFrame:
     """Add ``volume`` (units x unit volume, exact) and its running sum per tote in line-id order."""
-    volume = (F.col("volume_e7") * F.col("units")).cast(DecimalType(38, 0)) / F.lit(10_000_000)
+    volume = (F.col("volume_e7") * F.col("units")).cast(DecimalType(25, 0)) * F.lit(E7)
     w = (Window.partitionBy(*TOTE).orderBy("line_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (allocations
@@ -96,7 +101,7 @@ def build_pick_list(coded: DataFrame) -> DataFrame:
         F.when(F.col("product_name").isNotNull(), F.lit(0)).alias("status"),
         (F.col("unit_weight_g").cast(DecimalType(19, 0)) / F.lit(1000)).cast(DecimalType(19, 4))
         .alias("unit_weight_kg"),
-        (F.col("volume_e7").cast(DecimalType(18, 0)) / F.lit(10_000_000)).cast(DecimalType(18, 7))
+        (F.col("volume_e7").cast(DecimalType(18, 0)) * F.lit(E7)).cast(DecimalType(18, 7))
         .alias("unit_volume"),
         F.col("feed_width").alias("width"), F.col("feed_length").alias("length"),
         F.col("feed_height").alias("height"),
