@@ -56,3 +56,66 @@ def same_rows(spark_df, con, sql: str) -> tuple[bool, str]:
         return False, f"columns differ: spark={spark_df.columns} duckdb={cols}"
     ok = rows_of(s_rows) == rows_of(d_rows)
     return ok, "" if ok else diff(s_rows, d_rows)
+
+
+# Job name and the reference query stating its result.
+REFERENCE_QUERIES = {
+    "drop_header_rows": "FEED_DATA_ROWS",
+    "parse_work_date": "FEED_WORK_DATES",
+    "type_pick_lines": "TYPED_FEED_LINES",
+    "flag_on_shelf": "ON_SHELF_FLAGS",
+    "filter_eligible_lines": "ELIGIBLE_FEED_LINES",
+    "assign_line_ids": "LANDING_ORDER_NUMBERS",
+    "resolve_run_date": "EARLIEST_WORK_DATE",
+    "store_directory": "STORE_NAMES",
+    "late_feed_lines": "LINES_LANDED_AFTER_WORK_DATE",
+    "feed_file_audit": "FEED_FILE_SUMMARY",
+    "register_new_products": "PRODUCTS_WITH_NEW_CODES",
+    "assign_slot_products": "SLOTS_WITH_FEED_PRODUCTS",
+    "enrich_from_master": "LINES_WITH_MASTER_VALUES",
+    "attach_pick_location": "LINES_WITH_WALK_POSITION",
+    "derive_unit_load": "UNIT_LOADS",
+    "split_packable_lines": "PACKABLE_STATUS",
+    "sequence_for_packing": "PACKING_SEQUENCE",
+    "find_key_conflicts": "KEY_CONFLICTS",
+    "products_missing_load_data": "PRODUCTS_THAT_CANNOT_PACK",
+    "unknown_products_in_feed": "UNKNOWN_FEED_PRODUCTS",
+    "pack_totes": "TOTE_ALLOCATIONS",
+    "oversize_units": "OVERSIZE_LINES",
+    "label_totes": "TOTE_LABELS",
+    "running_tote_volume": "RUNNING_TOTE_VOLUMES",
+    "build_tote_code": "TOTE_CODES",
+    "build_pick_list": "PICK_LIST_ROWS",
+    "backfill_pick_list": "BACKFILLED_PICK_LIST",
+    "number_lines_in_tote": "TOTE_LINE_NUMBERS",
+    "prefix_tote_id": "PRINTED_TOTE_IDS",
+    "split_totes": "SPLIT_TOTE_ROWS",
+    "control_totals": "STAGE_UNIT_TOTALS",
+    "daily_tote_needs": "STORE_DAY_TOTE_NEEDS",
+    "tote_fill_rates": "TOTE_FILL",
+    "rejected_lines_by_reason": "REJECTIONS_BY_REASON",
+    "shred_receipts": "SHREDDED_RECEIPTS",
+    "normalize_receipts": "NORMALIZED_RECEIPTS",
+    "stamp_prior_qty": "STAMPED_NOTES",
+    "overwrite_received_qty": "OVERWRITTEN_QUANTITIES",
+    "reconcile_received_qty": "RECONCILED_QUANTITIES",
+    "sync_receipts": "SYNCED_PLANNED_LINES",
+    "receipt_shortfall": "RECEIPT_SHORTFALLS",
+    "unmatched_receipts": "UNMATCHED_RECEIPT_KEYS",
+    "unparsable_receipts": "UNPARSABLE_RECEIPT_ROWS",
+    "duplicate_receipts": "REPEATED_RECEIPT_KEYS",
+    "resent_payloads": "RESENT_BODIES",
+    "filter_trailing_days": "TRAILING_WEEK_ROWS",
+    "tote_totals": "ARCHIVED_TOTE_TOTALS",
+    "attach_delivery_mode": "ARCHIVED_STORE_MODES",
+    "gross_weight": "TOTE_GROSS_WEIGHTS",
+    "classify_tote": "TOTE_TYPES",
+    "delivery_crosstab": "DELIVERY_MODE_CROSSTAB",
+    "add_margins": "CROSSTAB_WITH_MARGINS",
+    "dedupe_pick_history": "ARCHIVED_LINES_ONCE",
+    "daily_weight_by_mode": "DAILY_GROSS_BY_MODE",
+    "approx_distinct_products_per_store": "STORE_PRODUCT_COUNTS",
+    "validate_catalog_rows": "VALIDATED_SUBMISSIONS",
+    "add_catalog_entries": "CATALOG_AFTER_INSERT",
+    "list_catalog": "CATALOG_LISTING",
+}
