@@ -54,11 +54,8 @@ def buddhist_work_date(c: str | Column) -> Column:
     month = F.substring(c, 4, 2).try_cast("int")
     yy = F.substring(c, 7, 2).try_cast("int")
     year = F.lit(2000) + yy - F.when(yy >= 43, F.lit(43)).otherwise(F.lit(0))
-    text = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(
-        day.isNotNull() & month.isNotNull() & yy.isNotNull() & (year >= 0),
-        F.try_to_date(text, "yyyy-MM-dd"),
-    )
+    zero = F.lit(0)
+    return F.try_make_timestamp_ntz(year, month, day, zero, zero, zero).cast("date")
 
 
 def parse_dmy_date(c: str | Column) -> Column:

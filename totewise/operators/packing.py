@@ -39,8 +39,15 @@ def sequence_for_packing(packable: DataFrame) -> DataFrame:
     return packable.withColumn("pack_seq", F.row_number().over(w))
 
 
-def _sorted_groups(packable: DataFrame) -> DataFrame:
-    return packable.repartition(*GROUP).sortWithinPartitions(*[F.col(c) for c in GROUP], *pack_order())
+def _sorted_groups(packable: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """Hash-partition by group and sort each partition into packing order.
+
+    The partition count is explicit so adaptive execution keeps the packing
+    stage spread over all cores even when the shuffled bytes are few: the
+    fold costs CPU per line, not I/O per byte.
+    """
+    n = num_partitions or int(packable.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return packable.repartition(n, *GROUP).sortWithinPartitions(*[F.col(c) for c in GROUP], *pack_order())
 
 
 def _line_runs(wcap: int, vcap: int):
@@ -114,7 +121,8 @@ def _with_fields(schema: StructType, names: list[str]) -> StructType:
     return StructType(list(schema.fields) + [StructField(n, IntegerType(), True) for n in names])
 
 
-def pack_totes(packable: DataFrame, profile: str | ToteProfile = "1") -> DataFrame:
+def pack_totes(packable: DataFrame, profile: str | ToteProfile = "1",
+               num_partitions: int | None = None) -> DataFrame:
     """Allocate the units of packable lines to numbered totes, exactly, per group.
 
     Input: packable lines with ``line_id``, the group columns, ``loc``, ``zone``,
@@ -125,7 +133,7 @@ def pack_totes(packable: DataFrame, profile: str | ToteProfile = "1") -> DataFra
     """
     p = tote_profile(profile)
     wcap, vcap = p.weight_cap_g, p.volume_cap_e7
-    prepared = _sorted_groups(packable.withColumn("_day", F.unix_date("work_date")))
+    prepared = _sorted_groups(packable.withColumn("_day", F.unix_date("work_date")), num_partitions)
     schema = _with_fields(prepared.schema, ["_open", "_k", "_per", "_fresh", "_last"])
     runs = prepared.mapInArrow(_line_runs(wcap, vcap), schema)
     step = F.explode(F.sequence(F.when(F.col("_k") > 0, 0).otherwise(1), F.col("_fresh")))
@@ -194,14 +202,15 @@ def _unit_steps(wcap_kg: float, vcap: float):
     return run
 
 
-def pack_totes_float(packable: DataFrame, profile: str | ToteProfile = "1") -> DataFrame:
+def pack_totes_float(packable: DataFrame, profile: str | ToteProfile = "1",
+                     num_partitions: int | None = None) -> DataFrame:
     """As ``pack_totes`` but with double-precision running loads added one unit at a time.
 
     Matches legacy results where float drift makes an exact fill spill (twenty
     units of 0.00175 need two small totes).
     """
     p = tote_profile(profile)
-    prepared = _sorted_groups(packable.withColumn("_day", F.unix_date("work_date")))
+    prepared = _sorted_groups(packable.withColumn("_day", F.unix_date("work_date")), num_partitions)
     schema = _with_fields(prepared.schema, ["tote_no", "units"])
     return (prepared.mapInArrow(_unit_steps(p.weight_cap_kg, p.volume_cap), schema)
             .drop("_day"))

@@ -21,7 +21,7 @@ from totewise.plans import fulfilment as ful
 from totewise.plans import manifest as man
 from totewise.plans import receipts as syn
 from totewise.sources import writers
-from totewise.sources.tables import read_table
+from totewise.sources.tables import read_table, spread
 
 FEED_RAW_COLUMNS = ["line_id", *schemas.FEED_TEXT_COLUMNS]
 
@@ -31,7 +31,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> ful.FulfilmentInputs:
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "pick_feed")
+    return spread(read_table(spark, data_dir, "pick_feed"))
 
 
 def _routes(spark: SparkSession, data_dir: str) -> DataFrame:

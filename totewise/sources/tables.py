@@ -70,23 +70,47 @@ def _footer_problems(expected: dict[str, set[str]]):
     return run
 
 
+# Up to this many files the footers are read by the driver; more are read by Spark tasks.
+LOCAL_FOOTER_LIMIT = 64
+
+
 def validate_parquet_files(spark: SparkSession, path: str, schema: StructType) -> None:
     """Check the footer of every Parquet file under ``path`` against ``schema``.
 
-    Footers are read in parallel by Spark tasks, one small read per file, so the
-    check scales with the number of landed files. Raises ``SchemaMismatch``.
+    A footer read is one small request per file. A handful of files are checked
+    on the driver; larger landings are checked by Spark tasks in parallel, one
+    partition per 256 files, so the check scales with the number of files.
+    Raises ``SchemaMismatch``.
     """
     files = spark.read.parquet(path).inputFiles()
     if not files:
         return
     expected = {f.name: _arrow_type_names(f.dataType) for f in schema.fields}
-    listing = spark.createDataFrame([(p,) for p in files], "path string")
-    bad = listing.mapInPandas(_footer_problems(expected), "path string, problem string").collect()
+    check = _footer_problems(expected)
+    if len(files) <= LOCAL_FOOTER_LIMIT:
+        found = pd.concat(list(check(iter([pd.DataFrame({"path": files})]))))
+        bad = list(found.itertuples(index=False))
+    else:
+        slices = max(1, len(files) // 256)
+        listing = spark.createDataFrame([(p,) for p in files], "path string").repartition(slices)
+        bad = listing.mapInPandas(check, "path string, problem string").collect()
     if bad:
         detail = "; ".join(f"{r.path}: {r.problem}" for r in bad[:10])
         raise SchemaMismatch(f"{len(bad)} landed file(s) differ from the declared schema: {detail}")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks when its files give fewer.
+
+    A landing of a few large files (one Parquet row group each) scans in a
+    few tasks, which would leave the row-by-row typing of the feed on a few
+    cores. On a real landing with many files this is a no-op: no shuffle is
+    added when the scan already has enough partitions.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_pick_feed(spark: SparkSession, path: str, fmt: str = "parquet",
                    validate: bool = True) -> DataFrame:
     """Scan the landed pick feed: line id, 17 positional text columns, file and landing time.
@@ -100,9 +124,9 @@ def read_pick_feed(spark: SparkSession, path: str, fmt: str = "parquet",
     if fmt == "parquet":
         if validate:
             validate_parquet_files(spark, path, schemas.PICK_FEED)
-        return spark.read.schema(schemas.PICK_FEED).parquet(path)
+        return spread(spark.read.schema(schemas.PICK_FEED).parquet(path))
     if fmt == "csv":
-        return (spark.read.schema(schemas.PICK_FEED)
-                .option("header", "true").option("enforceSchema", "false")
-                .option("mode", "FAILFAST").csv(path))
+        return spread(spark.read.schema(schemas.PICK_FEED)
+                      .option("header", "true").option("enforceSchema", "false")
+                      .option("mode", "FAILFAST").csv(path))
     raise ValueError(f"unsupported feed format {fmt!r}")
