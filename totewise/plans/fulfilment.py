@@ -109,15 +109,13 @@ def split_totes(inp: FulfilmentInputs, profile: str | ToteProfile = "1") -> Data
     return split_rows(pick_rows(allocations(inp, profile)))
 
 
-def rejected_lines(inp: FulfilmentInputs, profile: str | ToteProfile = "1") -> DataFrame:
-    """Every feed row that never reaches a tote, with the first reason it fails.
+def reasons_of(checked: DataFrame) -> DataFrame:
+    """Annotated, checked feed rows that never reach a tote, with the first reason each fails.
 
     Reasons in order: header, bad_date, no_quantity, on_shelf_18, then the
     packing checks (no_volume, no_category, bad_store, no_product,
     negative_weight; no_quantity also covers fractions below one unit).
     """
-    rows = feed_ops.annotate_feed(inp.feed, inp.routes)
-    checked = enrich(rows, inp, profile)
     reason = (F.when(~F.col("is_data"), F.lit("header"))
               .when(F.col("work_date").isNull(), F.lit("bad_date"))
               .when(~F.coalesce(F.col("pick_qty") > 0, F.lit(False)), F.lit("no_quantity"))
@@ -127,6 +125,11 @@ def rejected_lines(inp: FulfilmentInputs, profile: str | ToteProfile = "1") -> D
             .withColumn("work_date", F.when(~F.col("reason").isin("header", "bad_date"), F.col("work_date"))))
 
 
+def rejected_lines(inp: FulfilmentInputs, profile: str | ToteProfile = "1") -> DataFrame:
+    """Every feed row that never reaches a tote, with its reason (see ``reasons_of``)."""
+    return reasons_of(enrich(feed_ops.annotate_feed(inp.feed, inp.routes), inp, profile))
+
+
 def rejected_lines_by_reason(rejected: DataFrame) -> DataFrame:
     """Rejected feed rows counted by work date and reason, with their units."""
     return (rejected.groupBy("work_date", "reason")
