@@ -60,6 +60,9 @@ def same_rows(spark_df, con, sql: str) -> tuple[bool, str]:
 
 # Job name and the reference query stating its result.
 REFERENCE_QUERIES = {
+    "stage_totals_by_day": "UNITS_PER_STAGE_AND_DAY",
+    "store_tote_trend": "STORE_DAILY_TOTES",
+    "empty_first_totes": "GROUPS_WITH_EMPTY_FIRST_TOTE",
     "drop_header_rows": "FEED_DATA_ROWS",
     "parse_work_date": "FEED_WORK_DATES",
     "type_pick_lines": "TYPED_FEED_LINES",

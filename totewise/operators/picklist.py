@@ -190,3 +190,27 @@ def tote_fill_rates(allocations: DataFrame, profile_cap_e7: int, weight_cap_g: i
     return (agg
             .withColumn("weight_fill", F.col("weight_g").cast("double") / F.lit(float(weight_cap_g)))
             .withColumn("volume_fill", F.col("volume_e7").cast("double") / F.lit(float(profile_cap_e7))))
+
+
+def stage_totals_by_day(lines: DataFrame, allocations: DataFrame) -> DataFrame:
+    """Units per work date after cleaning, after the packable check, and packed.
+
+    ``lines`` are the checked, eligible lines with ``status``; a day whose
+    packed units fall short of its packable units lost units in packing.
+    """
+    dec = "decimal(38,2)"
+    early = (lines.groupBy("work_date")
+             .agg(F.sum("pick_qty").cast(dec).alias("cleaned"),
+                  F.coalesce(F.sum(F.when(F.col("status") == "packable", F.col("qty"))), F.lit(0))
+                  .cast(dec).alias("packable")))
+    packed = allocations.groupBy("work_date").agg(F.sum("units").cast(dec).alias("packed"))
+    return (early.join(packed, "work_date", "left")
+            .withColumn("packed", F.coalesce(F.col("packed"), F.lit(0).cast(dec))))
+
+
+def empty_first_totes(allocations: DataFrame) -> DataFrame:
+    """Packing groups whose tote 1 stayed empty because the first unit did not fit an empty tote."""
+    return (allocations.groupBy(*GROUP)
+            .agg(F.min("tote_no").alias("first_tote"), F.max("tote_no").alias("tote_count"),
+                 F.sum("units").cast("bigint").alias("units"))
+            .filter(F.col("first_tote") > 1))

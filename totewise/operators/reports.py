@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -164,3 +164,20 @@ def format_summary(summary: DataFrame, blank_zero: bool = True,
 
     return summary.select(F.coalesce(F.col("delivery_mode"), F.lit("")).alias("delivery_mode"),
                           *[show(c) for c in measures])
+
+
+def store_tote_trend(totes: DataFrame, days: int = 7) -> DataFrame:
+    """Totes and units per store and day, with the store's trailing average of totes per day.
+
+    ``totes`` are tote totals; totes without an id or a readable date are left
+    out. The average is over the calendar days ``work_date - days + 1`` to
+    ``work_date`` (days without totes count as zero), one window per store.
+    """
+    daily = (totes.filter(F.col("tote_id").isNotNull())
+             .withColumn("work_day", parse_dmy_date("work_date"))
+             .filter(F.col("work_day").isNotNull())
+             .groupBy(rtrim_blanks("store_id").alias("store_id"), F.col("work_day").alias("work_date"))
+             .agg(F.count(F.lit(1)).alias("totes"), F.sum("qty").cast("bigint").alias("units")))
+    span = (Window.partitionBy("store_id").orderBy(F.unix_date("work_date"))
+            .rangeBetween(-(days - 1), 0))
+    return daily.withColumn("avg_totes_7d", F.sum("totes").over(span).cast("double") / F.lit(float(days)))

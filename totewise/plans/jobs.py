@@ -453,3 +453,22 @@ def add_catalog_entries(spark: SparkSession, data_dir: str,
 def list_catalog(spark: SparkSession, data_dir: str,
                  placeholder_image: str = config.PLACEHOLDER_CATALOG_IMAGE) -> DataFrame:
     return cat.list_catalog(read_table(spark, data_dir, "catalog_entries"), placeholder_image)
+
+
+# ---------------------------------------------------------------- further reports
+
+def stage_totals_by_day(spark: SparkSession, data_dir: str, profile: str = "1") -> DataFrame:
+    """Units per work date after cleaning, after the packable check, and packed."""
+    inp = _inputs(spark, data_dir)
+    lines = ful.enriched_lines(inp, profile)
+    return picklist.stage_totals_by_day(lines, ful.allocations(inp, profile))
+
+
+def store_tote_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived totes and units per store and day with a trailing 7-day average of totes."""
+    return reports.store_tote_trend(reports.tote_totals(_history(spark, data_dir)))
+
+
+def empty_first_totes(spark: SparkSession, data_dir: str, profile: str = "1") -> DataFrame:
+    """Packing groups whose first tote stayed empty (their first unit did not fit an empty tote)."""
+    return picklist.empty_first_totes(ful.allocations(_inputs(spark, data_dir), profile))

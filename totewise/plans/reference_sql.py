@@ -766,3 +766,30 @@ SELECT id, name, origin, '$' || CAST(CAST(price AS DECIMAL(10,2)) AS VARCHAR) AS
             THEN 'https://via.placeholder.com/300x180.png?text=Coffee' ELSE image_url END AS image
 FROM catalog_entries ORDER BY id DESC
 """
+
+UNITS_PER_STAGE_AND_DAY = _with(TYPED_FEED, _enriched(), _packed()) + """,
+early AS (
+  SELECT work_date, CAST(sum(pick_qty) AS DECIMAL(38,2)) AS cleaned,
+         CAST(coalesce(sum(qty) FILTER (WHERE status = 'packable'), 0) AS DECIMAL(38,2)) AS packable
+  FROM checked GROUP BY work_date
+),
+late AS (SELECT work_date, CAST(sum(units) AS DECIMAL(38,2)) AS packed FROM allocations GROUP BY work_date)
+SELECT e.work_date, e.cleaned, e.packable, coalesce(l.packed, CAST(0 AS DECIMAL(38,2))) AS packed
+FROM early e LEFT JOIN late l USING (work_date)
+"""
+
+STORE_DAILY_TOTES = _with(TOTE_TOTALS.format(source="pick_history")) + """,
+daily AS (
+  SELECT rtrim(store_id) AS store_id, work_day AS work_date, count(*) AS totes, CAST(sum(qty) AS BIGINT) AS units
+  FROM classified WHERE tote_id IS NOT NULL AND work_day IS NOT NULL GROUP BY ALL
+)
+SELECT d.*, (SELECT sum(x.totes) FROM daily x WHERE x.store_id IS NOT DISTINCT FROM d.store_id
+             AND x.work_date BETWEEN d.work_date - 6 AND d.work_date) / 7.0 AS avg_totes_7d
+FROM daily d
+"""
+
+GROUPS_WITH_EMPTY_FIRST_TOTE = _with(TYPED_FEED, _enriched(), _packed()) + """
+SELECT work_date, store_no, category, min(tote_no) AS first_tote, max(tote_no) AS tote_count,
+       CAST(sum(units) AS BIGINT) AS units
+FROM allocations GROUP BY ALL HAVING min(tote_no) > 1
+"""
