@@ -2,10 +2,12 @@
 
 Allocations arrive one row per (line, tote) carrying their line's attributes,
 so the pick list needs no join back to the lines. All per-tote and per-group
-windows share one hash partitioning on (store_no, category): the printed tote
-code is a function of (date, store, tote, category), so partitioning by
-(store_no, category) satisfies the group window, the tote window and the
-numbering by tote code with a single shuffle.
+windows share one hash partitioning on (month-day, store, category). The
+printed tote code starts with the month-day and holds the store and category,
+and the work date fixes the month-day, so adding these determined columns to
+each window's keys changes no result while one shuffle satisfies the group
+window, the tote window and the numbering by tote code. The month-day also
+spreads one busy store over many tasks.
 """
 
 from __future__ import annotations
@@ -21,20 +23,27 @@ from totewise.functions import rtrim_blanks
 from totewise.operators.packing import GROUP
 
 TOTE = GROUP + ["tote_no"]
+CLUSTER = ["_mmdd", "store_no", "category"]
 
 # One volume unit of the integer loads, as an exact decimal.
 E7 = Decimal("0.0000001")
 
 
 def cluster_by_store_category(allocations: DataFrame) -> DataFrame:
-    """Hash-partition allocations once for all tote and group windows."""
-    return allocations.repartition("store_no", "category")
+    """Hash-partition allocations once for all tote and group windows (see the module notes)."""
+    return (allocations.withColumn("_mmdd", F.date_format("work_date", "MMdd"))
+            .repartition(*CLUSTER))
+
+
+def _keys(keys: list[str], df: DataFrame) -> list[str]:
+    """Window keys plus the month-day when the rows carry it (it is determined by the work date)."""
+    return (["_mmdd"] + keys) if "_mmdd" in df.columns else keys
 
 
 def running_tote_volume(allocations: DataFrame) -> DataFrame:
     """Add ``volume`` (units x unit volume, exact) and its running sum per tote in line-id order."""
     volume = (F.col("volume_e7") * F.col("units")).cast(DecimalType(25, 0)) * F.lit(E7)
-    w = (Window.partitionBy(*TOTE).orderBy("line_id")
+    w = (Window.partitionBy(*_keys(TOTE, allocations)).orderBy("line_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (allocations
             .withColumn("volume", volume.cast(DecimalType(18, 7)))
@@ -43,7 +52,7 @@ def running_tote_volume(allocations: DataFrame) -> DataFrame:
 
 def label_totes(allocations: DataFrame) -> DataFrame:
     """Add ``tote_count`` (highest tote number of the group) and ``tote_label`` 'n/N'."""
-    w = Window.partitionBy(*GROUP)
+    w = Window.partitionBy(*_keys(GROUP, allocations))
     return (allocations
             .withColumn("tote_count", F.max("tote_no").over(w))
             .withColumn("tote_label", F.concat(F.col("tote_no").cast("string"), F.lit("/"),
@@ -83,11 +92,11 @@ def prefix_tote_id(col: str | Column = "tote_code") -> Column:
 def number_lines_in_tote(pick_list: DataFrame) -> DataFrame:
     """Add ``no_in_tote``: 1..n per tote code by product code, quantity, then line id.
 
-    Store and category are functions of the tote code, so adding them to the
-    partition keys changes no numbering and reuses the store/category shuffle.
+    Month-day, store and category are functions of the tote code, so adding
+    them to the partition keys changes no numbering and reuses the shuffle.
     """
-    w = (Window.partitionBy("tote_code", "store_no", "category")
-         .orderBy("product_code", "pick_qty", "line_id"))
+    keys = ["tote_code", "store_no", "category"] + (["_mmdd"] if "_mmdd" in pick_list.columns else [])
+    w = Window.partitionBy(*keys).orderBy("product_code", "pick_qty", "line_id")
     return pick_list.withColumn("no_in_tote", F.row_number().over(w))
 
 
@@ -110,7 +119,7 @@ def build_pick_list(coded: DataFrame) -> DataFrame:
         F.col("width").alias("master_width"), F.col("length").alias("master_length"),
         F.col("height").alias("master_height"),
         "shift_no", "shift_name", "delivery_date", "product_size", "size_note",
-        *[c for c in ("tote_label", "tote_count", "volume", "running_volume") if c in coded.columns])
+        *[c for c in ("tote_label", "tote_count", "volume", "running_volume", "_mmdd") if c in coded.columns])
 
 
 def backfill_pick_list(pick_list: DataFrame, stores: DataFrame) -> DataFrame:

@@ -88,7 +88,8 @@ def pick_rows(allocs: DataFrame) -> DataFrame:
     """Pick-list rows of allocations: codes, label, number in tote and printed tote id."""
     listed = picklist.build_pick_list(labelled(allocs))
     return (picklist.number_lines_in_tote(listed)
-            .withColumn("tote_id", picklist.prefix_tote_id("tote_code")))
+            .withColumn("tote_id", picklist.prefix_tote_id("tote_code"))
+            .drop("_mmdd"))
 
 
 def pick_list(inp: FulfilmentInputs, profile: str | ToteProfile = "1",

@@ -74,7 +74,8 @@ def filter_eligible_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_line_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _assign_line_ids(_feed(spark, data_dir)).select("line_id", "row_no")
+    keys = _feed(spark, data_dir).select("line_id", "landed_at", "source_file")
+    return _assign_line_ids(keys).select("line_id", "row_no")
 
 
 def resolve_run_date(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
