@@ -9,8 +9,8 @@ into memory: a large group only makes its task longer, never larger.
 
 Integer packing (``pack_totes``) steps one *line* at a time in closed form and
 emits one compact run per line; the JVM expands runs into (line, tote) rows.
-Float packing (``pack_totes_float``) reproduces legacy double arithmetic one
-*unit* at a time, for parity at exact-fill boundaries.
+Float packing (``pack_totes_float``) adds double-precision loads one *unit*
+at a time, for parity with float-based packers at exact-fill boundaries.
 """
 
 from __future__ import annotations
@@ -148,7 +148,7 @@ def pack_totes(packable: DataFrame, profile: str | ToteProfile = "1",
 
 
 def _unit_steps(wcap_kg: float, vcap: float):
-    """Unit-by-unit packing with double running loads, as the legacy loop adds them.
+    """Unit-by-unit packing with double running loads, added one unit at a time.
 
     The task function is a closure, so executors receive it by value.
     """
@@ -206,7 +206,7 @@ def pack_totes_float(packable: DataFrame, profile: str | ToteProfile = "1",
                      num_partitions: int | None = None) -> DataFrame:
     """As ``pack_totes`` but with double-precision running loads added one unit at a time.
 
-    Matches legacy results where float drift makes an exact fill spill (twenty
+    Matches float-based packers where drift makes an exact fill spill (twenty
     units of 0.00175 need two small totes).
     """
     p = tote_profile(profile)

@@ -1,4 +1,4 @@
-"""Data-quality checks: the repeated keys that would abort a legacy run."""
+"""Data-quality checks: repeated keys that a run requiring unique keys would abort on."""
 
 from __future__ import annotations
 
