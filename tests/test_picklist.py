@@ -42,3 +42,10 @@ def test_control_totals_has_five_stages_even_when_empty(spark):
     listed = spark.createDataFrame([], "pick_qty int, tote_code string")
     got = {r.stage: str(r.qty) for r in picklist.control_totals(lines, listed).collect()}
     assert got == {s: "0.00" for s in ("cleaned", "packable", "packed", "labelled", "pick_list")}
+
+
+def test_look_alike_rows_merge_only_when_asked(spark):
+    df = spark.createDataFrame([(1, "T1", "P", 2), (2, "T1", "P", 2), (3, "T1", "Q", 2)],
+                               "line_id long, tote_code string, product_code string, pick_qty int")
+    merged = picklist.merge_look_alike_rows(df).collect()
+    assert sorted((r.line_id, r.product_code) for r in merged) == [(1, "P"), (3, "Q")]

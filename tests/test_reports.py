@@ -45,3 +45,13 @@ def test_trailing_days_window(spark):
     df = spark.createDataFrame(rows, "line_id long, work_date string")
     kept = sorted(r.work_day for r in reports.filter_trailing_days(df, dt.date(2025, 10, 6)).collect())
     assert kept == [dt.date(2025, 9, 30), dt.date(2025, 10, 6), dt.date(2025, 10, 7)]
+
+
+def test_full_case_rule_is_optional(spark):
+    from pyspark.sql import functions as F
+    rows = [("m", "small", 1), ("m", "large", 2), ("m", "large", 30), (None, "outside", 1)]
+    df = spark.createDataFrame(rows, "delivery_mode string, tote_type string, qty long")
+    plain = {r.delivery_mode: tuple(r)[1:] for r in reports.delivery_crosstab(df).collect()}
+    assert plain == {"m": (1, 2, None, None), None: (None, None, None, 1)}
+    ruled = {r.delivery_mode: tuple(r)[1:] for r in reports.delivery_crosstab(df, F.col("qty") >= 30).collect()}
+    assert ruled == {"m": (1, 1, 1, None), None: (None, None, None, 1)}

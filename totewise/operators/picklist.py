@@ -122,6 +122,17 @@ def build_pick_list(coded: DataFrame) -> DataFrame:
         *[c for c in ("tote_label", "tote_count", "volume", "running_volume", "_mmdd") if c in coded.columns])
 
 
+def merge_look_alike_rows(pick_list: DataFrame) -> DataFrame:
+    """Collapse pick-list rows that are equal in every column but the line id.
+
+    Off by default: merging drops units when two lines share every printed
+    value. Offered for callers that must reproduce a pick list built with a
+    plain DISTINCT over the printed columns.
+    """
+    printed = [c for c in pick_list.columns if c != "line_id"]
+    return pick_list.groupBy(*printed).agg(F.min("line_id").alias("line_id")).select(*pick_list.columns)
+
+
 def backfill_pick_list(pick_list: DataFrame, stores: DataFrame) -> DataFrame:
     """Fill NULL pick-list values from the product master and the store directory.
 

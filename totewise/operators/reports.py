@@ -131,13 +131,24 @@ def format_manifest(totes: DataFrame) -> DataFrame:
         *[c for c in ("qty", "tote_type", "delivery_mode", "route_no", "_sort_day") if c in totes.columns])
 
 
-def delivery_crosstab(manifest: DataFrame) -> DataFrame:
-    """Tote counts by delivery mode into small, large, full-case and outside; zero is NULL."""
-    counts = (manifest.groupBy("delivery_mode")
-              .pivot("tote_type", ["small", "large", "outside"]).count())
-    return counts.select("delivery_mode", F.col("small").cast("bigint"), F.col("large").cast("bigint"),
-                         F.lit(None).cast("bigint").alias("full_case"),
-                         F.col("outside").cast("bigint"))
+def delivery_crosstab(manifest: DataFrame, full_case: Column | None = None) -> DataFrame:
+    """Tote counts by delivery mode into small, large, full-case and outside; zero is NULL.
+
+    No rule in the tote data marks a full case, so ``full_case`` is NULL unless
+    the caller passes a predicate over manifest rows; matching rows then count
+    as full case instead of their tote type.
+    """
+    kind = F.col("tote_type") if full_case is None else \
+        F.when(F.coalesce(full_case, F.lit(False)), F.lit("full_case")).otherwise(F.col("tote_type"))
+    counts = (manifest.withColumn("_kind", kind).groupBy("delivery_mode")
+              .pivot("_kind", ["small", "large", "full_case", "outside"]).count())
+    return counts.select("delivery_mode", *[F.col(c).cast("bigint").alias(c)
+                                            for c in ("small", "large", "full_case", "outside")])
+
+
+def order_manifest(manifest: DataFrame, day_col: str = "_sort_day") -> DataFrame:
+    """Newest work day first, then route number as stored, then tote id."""
+    return manifest.orderBy(F.col(day_col).desc(), F.col("route_no").asc(), F.col("tote_id").asc())
 
 
 def add_margins(summary: DataFrame, measures: list[str] | None = None) -> DataFrame:

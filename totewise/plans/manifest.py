@@ -38,9 +38,7 @@ def tote_manifest(history: DataFrame, routes: DataFrame, as_of: _dt.date = confi
     """The formatted tote report, newest day first, then route, then tote id."""
     totes = manifest_totes(history, routes, as_of, days) \
         .withColumn("_sort_day", F.try_to_date("work_date", "dd/MM/yyyy"))
-    formatted = reports.format_manifest(totes)
-    return (formatted.orderBy(F.col("_sort_day").desc(), F.col("route_no").asc(), F.col("tote_id").asc())
-            .select(*MANIFEST_COLUMNS))
+    return reports.order_manifest(reports.format_manifest(totes)).select(*MANIFEST_COLUMNS)
 
 
 def delivery_crosstab(history: DataFrame, routes: DataFrame,
