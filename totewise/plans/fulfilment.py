@@ -27,6 +27,9 @@ from totewise.operators import master, packing, picklist
 from totewise.sources import writers
 from totewise.sources.tables import read_pick_feed, read_table, table_path
 
+# Line attributes the tote-splitting result needs beyond the packing inputs.
+SPLIT_CARRY = ["product_code"]
+
 SPLIT_COLUMNS = ["line_id", "work_date", "store_no", "category", "product_code", "tote_no", "qty",
                  "tote_code", "tote_id", "tote_label", "no_in_tote"]
 
@@ -72,9 +75,23 @@ def packable_lines(inp: FulfilmentInputs, profile: str | ToteProfile = "1") -> D
     return enriched_lines(inp, profile).filter(F.col("status") == "packable")
 
 
-def allocations(inp: FulfilmentInputs, profile: str | ToteProfile = "1") -> DataFrame:
-    """One row per (line, tote) with ``tote_no``, ``units`` and the line's attributes."""
-    return packing.pack_totes(packable_lines(inp, profile), profile)
+# Columns the packer itself reads.
+PACKING_INPUT = ["line_id", "work_date", "store_no", "category", "loc", "zone", "unit_weight_g",
+                 "volume_e7", "qty"]
+
+
+def allocations(inp: FulfilmentInputs, profile: str | ToteProfile = "1",
+                carry: list[str] | None = None) -> DataFrame:
+    """One row per (line, tote) with ``tote_no``, ``units`` and the line's attributes.
+
+    The packing function is opaque to the optimizer, so every column it is
+    given crosses into the Arrow worker and back. ``carry`` names the line
+    attributes to keep besides the packing inputs; None keeps them all.
+    """
+    lines = packable_lines(inp, profile)
+    if carry is not None:
+        lines = lines.select(*PACKING_INPUT, *[c for c in carry if c not in PACKING_INPUT])
+    return packing.pack_totes(lines, profile)
 
 
 def labelled(allocs: DataFrame) -> DataFrame:
@@ -105,9 +122,22 @@ def split_rows(listed: DataFrame) -> DataFrame:
     return listed.select(*[F.col("pick_qty").alias("qty") if c == "qty" else c for c in SPLIT_COLUMNS])
 
 
+def split_result(allocs: DataFrame) -> DataFrame:
+    """Tote-splitting rows straight from allocations that carry only ``product_code``.
+
+    Same values as ``split_rows(pick_rows(...))`` without the pick list's
+    other columns, so packing ships fewer columns through its worker.
+    """
+    coded = labelled(allocs)
+    rows = coded.select("line_id", "work_date", "store_no", "category", "product_code", "tote_no",
+                        F.col("units").alias("pick_qty"), "tote_code", "tote_label", "_mmdd")
+    numbered = picklist.number_lines_in_tote(rows)
+    return split_rows(numbered.withColumn("tote_id", picklist.prefix_tote_id("tote_code")))
+
+
 def split_totes(inp: FulfilmentInputs, profile: str | ToteProfile = "1") -> DataFrame:
     """The job's main result: one row per (line, tote) holding units."""
-    return split_rows(pick_rows(allocations(inp, profile)))
+    return split_result(allocations(inp, profile, carry=SPLIT_CARRY))
 
 
 def reasons_of(checked: DataFrame) -> DataFrame:

@@ -157,11 +157,11 @@ ALLOC_COLUMNS = ["line_id", "work_date", "store_no", "category", "tote_no", "uni
 
 
 def pack_totes(spark: SparkSession, data_dir: str, profile: str = "1") -> DataFrame:
-    return ful.allocations(_inputs(spark, data_dir), profile).select(*ALLOC_COLUMNS)
+    return ful.allocations(_inputs(spark, data_dir), profile, carry=[]).select(*ALLOC_COLUMNS)
 
 
 def pack_totes_float(spark: SparkSession, data_dir: str, profile: str = "1") -> DataFrame:
-    packable = ful.packable_lines(_inputs(spark, data_dir), profile)
+    packable = ful.packable_lines(_inputs(spark, data_dir), profile).select(*ful.PACKING_INPUT)
     return packing.pack_totes_float(packable, profile).select(*ALLOC_COLUMNS)
 
 
@@ -170,17 +170,17 @@ def oversize_units(spark: SparkSession, data_dir: str, profile: str = "1") -> Da
 
 
 def running_tote_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    allocs = picklist.cluster_by_store_category(ful.allocations(_inputs(spark, data_dir)))
+    allocs = picklist.cluster_by_store_category(ful.allocations(_inputs(spark, data_dir), carry=[]))
     return picklist.running_tote_volume(allocs).select("line_id", "tote_no", "volume", "running_volume")
 
 
 def label_totes(spark: SparkSession, data_dir: str) -> DataFrame:
-    allocs = picklist.cluster_by_store_category(ful.allocations(_inputs(spark, data_dir)))
+    allocs = picklist.cluster_by_store_category(ful.allocations(_inputs(spark, data_dir), carry=[]))
     return picklist.label_totes(allocs).select("line_id", "tote_no", "tote_count", "tote_label")
 
 
 def build_tote_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    allocs = ful.allocations(_inputs(spark, data_dir))
+    allocs = ful.allocations(_inputs(spark, data_dir), carry=[])
     return picklist.build_tote_code(allocs).select("line_id", "tote_no", "tote_code")
 
 
@@ -210,7 +210,7 @@ def number_lines_in_tote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prefix_tote_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    coded = picklist.build_tote_code(ful.allocations(_inputs(spark, data_dir)))
+    coded = picklist.build_tote_code(ful.allocations(_inputs(spark, data_dir), carry=[]))
     return coded.select("line_id", "tote_no", "tote_code", picklist.prefix_tote_id("tote_code").alias("tote_id"))
 
 
@@ -219,12 +219,12 @@ def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_tote_needs(spark: SparkSession, data_dir: str, profile: str = "1") -> DataFrame:
-    return picklist.daily_tote_needs(ful.allocations(_inputs(spark, data_dir), profile))
+    return picklist.daily_tote_needs(ful.allocations(_inputs(spark, data_dir), profile, carry=[]))
 
 
 def tote_fill_rates(spark: SparkSession, data_dir: str, profile: str = "1") -> DataFrame:
     p = config.tote_profile(profile)
-    return picklist.tote_fill_rates(ful.allocations(_inputs(spark, data_dir), p), p.volume_cap_e7)
+    return picklist.tote_fill_rates(ful.allocations(_inputs(spark, data_dir), p, carry=[]), p.volume_cap_e7)
 
 
 def rejected_lines_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,7 +462,7 @@ def stage_totals_by_day(spark: SparkSession, data_dir: str, profile: str = "1")
     """Units per work date after cleaning, after the packable check, and packed."""
     inp = _inputs(spark, data_dir)
     lines = ful.enriched_lines(inp, profile)
-    return picklist.stage_totals_by_day(lines, ful.allocations(inp, profile))
+    return picklist.stage_totals_by_day(lines, ful.allocations(inp, profile, carry=[]))
 
 
 def store_tote_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -472,4 +472,4 @@ def store_tote_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def empty_first_totes(spark: SparkSession, data_dir: str, profile: str = "1") -> DataFrame:
     """Packing groups whose first tote stayed empty (their first unit did not fit an empty tote)."""
-    return picklist.empty_first_totes(ful.allocations(_inputs(spark, data_dir), profile))
+    return picklist.empty_first_totes(ful.allocations(_inputs(spark, data_dir), profile, carry=[]))
