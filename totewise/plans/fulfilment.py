@@ -170,9 +170,16 @@ def rejected_lines_by_reason(rejected: DataFrame) -> DataFrame:
 
 def stage_totals(inp: FulfilmentInputs, profile: str | ToteProfile = "1",
                  listed: DataFrame | None = None) -> DataFrame:
-    """Units after cleaning, after the packable check, packed, labelled and listed."""
+    """Units after cleaning, after the packable check, packed, labelled and listed.
+
+    Labelled and listed rows are the coded allocation rows (one pick-list row
+    each), so without a pick list at hand they are summed from the coded
+    allocations, which carry no line attributes through packing.
+    """
     lines = enrich(feed_ops.annotate_feed(inp.feed, inp.routes), inp, profile)
-    listed = listed if listed is not None else pick_list(inp, profile)
+    if listed is None:
+        coded = picklist.build_tote_code(allocations(inp, profile, carry=[]))
+        listed = coded.select(F.col("units").alias("pick_qty"), "tote_code")
     return picklist.control_totals(lines.filter("eligible"), listed)
 
 
