@@ -87,6 +87,9 @@ def validate_parquet_files(spark: SparkSession, path: str, schema: StructType) -
         return
     expected = {f.name: _arrow_type_names(f.dataType) for f in schema.fields}
     check = _footer_problems(expected)
+    if not _arrow_can_open(files[0]):
+        _check_merged_schema(spark, path, schema)
+        return
     if len(files) <= LOCAL_FOOTER_LIMIT:
         found = pd.concat(list(check(iter([pd.DataFrame({"path": files})]))))
         bad = list(found.itertuples(index=False))
@@ -111,6 +114,29 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
+def _arrow_can_open(uri: str) -> bool:
+    from pyarrow import fs as pafs
+
+    try:
+        pafs.FileSystem.from_uri(uri)
+    except (ValueError, OSError, ImportError):
+        return False
+    return True
+
+
+def _check_merged_schema(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Schema check through Spark for storage the Arrow file systems cannot open.
+
+    Spark reads every footer in parallel and merges them; conflicting types
+    fail the merge, and extra or missing columns show in the merged schema.
+    """
+    merged = spark.read.option("mergeSchema", "true").parquet(path).schema
+    found = {f.name: f.dataType for f in merged.fields}
+    wanted = {f.name: f.dataType for f in schema.fields}
+    if set(found) != set(wanted) or any(found[n] != wanted[n] for n in wanted):
+        raise SchemaMismatch(f"landed files differ from the declared schema: {merged.simpleString()}")
+
+
 def read_pick_feed(spark: SparkSession, path: str, fmt: str = "parquet",
                    validate: bool = True) -> DataFrame:
     """Scan the landed pick feed: line id, 17 positional text columns, file and landing time.
