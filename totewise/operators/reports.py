@@ -192,3 +192,13 @@ def store_tote_trend(totes: DataFrame, days: int = 7) -> DataFrame:
     span = (Window.partitionBy("store_id").orderBy(F.unix_date("work_date"))
             .rangeBetween(-(days - 1), 0))
     return daily.withColumn("avg_totes_7d", F.sum("totes").over(span).cast("double") / F.lit(float(days)))
+
+
+def filter_trailing_dates(archive: DataFrame, as_of: _dt.date = config.DEFAULT_AS_OF, days: int = 7,
+                          date_col: str = "work_date") -> DataFrame:
+    """Trailing-days filter for an archive stored by real dates (for example partitioned by day).
+
+    The predicate is on the date column itself, so on a day-partitioned
+    archive Spark reads only the partitions of the window.
+    """
+    return archive.filter(F.col(date_col) > F.lit(as_of - _dt.timedelta(days=days)))
