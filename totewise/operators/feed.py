@@ -96,13 +96,15 @@ def on_shelf_stores(routes: DataFrame) -> DataFrame:
             .distinct())
 
 
-def flag_on_shelf(lines: DataFrame, routes: DataFrame, store_col: str = "store_id") -> DataFrame:
+def flag_on_shelf(lines: DataFrame, routes: DataFrame, store_col: str = "store_id",
+                  shelf: DataFrame | None = None) -> DataFrame:
     """Add ``on_shelf``: the line's store has any on-shelf route; false for a NULL store.
 
     The store set comes from the fixed routes master, deduplicated before the
-    join so several matching routes still give one row per line.
+    join so several matching routes still give one row per line. ``shelf`` may
+    pass a prebuilt ``on_shelf_stores`` result.
     """
-    shelf = on_shelf_stores(routes)
+    shelf = shelf if shelf is not None else on_shelf_stores(routes)
     return (lines
             .join(shelf, lines[store_col] == shelf["_shelf_store"], "left")
             .withColumn("on_shelf", F.col("_shelf_store").isNotNull())
@@ -120,7 +122,7 @@ def filter_eligible_lines(lines: DataFrame) -> DataFrame:
     return lines.filter(eligible_condition())
 
 
-def annotate_feed(feed: DataFrame, routes: DataFrame) -> DataFrame:
+def annotate_feed(feed: DataFrame, routes: DataFrame, shelf: DataFrame | None = None) -> DataFrame:
     """Every raw feed row with its typed values, ``is_data``, ``on_shelf`` and ``eligible``.
 
     One pass over the feed serves the row-level audits (rejections, per-file
@@ -128,7 +130,7 @@ def annotate_feed(feed: DataFrame, routes: DataFrame) -> DataFrame:
     """
     typed = feed.select(
         is_data_row().alias("is_data"), *typed_columns(), "source_file", "landed_at")
-    flagged = flag_on_shelf(typed, routes)
+    flagged = flag_on_shelf(typed, routes, shelf=shelf)
     return flagged.withColumn("eligible", F.col("is_data") & F.coalesce(eligible_condition(), F.lit(False)))
 
 

@@ -86,15 +86,16 @@ def assign_slot_products(slots: DataFrame, data_rows: DataFrame) -> DataFrame:
         "aisle")
 
 
-def enrich_from_master(lines: DataFrame, products: DataFrame) -> DataFrame:
+def enrich_from_master(lines: DataFrame, products: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
     """Overwrite weight, dimensions, barcode and category from the product master.
 
     Matched lines take the master's values even when NULL; unmatched lines keep
     the feed's weight and dimensions. The feed's own dimensions stay in
     ``feed_width``/``feed_length``/``feed_height`` and ``matched`` records the
-    lookup, so later steps can backfill or report.
+    lookup, so later steps can backfill or report. ``lookup`` may pass a
+    prebuilt ``product_lookup`` result.
     """
-    lookup = product_lookup(products)
+    lookup = lookup if lookup is not None else product_lookup(products)
     joined = lines.join(lookup, lines["product_code"] == lookup["_pcode"], "left")
     matched = F.col("_pcode").isNotNull()
 
@@ -130,9 +131,13 @@ def location_lookup(pick_locations: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_locations")))
 
 
-def attach_pick_location(lines: DataFrame, pick_locations: DataFrame) -> DataFrame:
-    """Add walk position ``loc`` and ``zone``; defaults '1' and 999 without a location."""
-    lookup = location_lookup(pick_locations)
+def attach_pick_location(lines: DataFrame, pick_locations: DataFrame,
+                         lookup: DataFrame | None = None) -> DataFrame:
+    """Add walk position ``loc`` and ``zone``; defaults '1' and 999 without a location.
+
+    ``lookup`` may pass a prebuilt ``location_lookup`` result.
+    """
+    lookup = lookup if lookup is not None else location_lookup(pick_locations)
     joined = lines.join(lookup, lines["product_code"] == lookup["_lcode"], "left")
     return (joined
             .withColumn("loc", F.coalesce(F.col("_best._loc"), F.lit("1")))

@@ -59,10 +59,35 @@ def cleaned_lines(inp: FulfilmentInputs) -> DataFrame:
     return feed_ops.clean_feed(inp.feed, inp.routes)
 
 
-def enrich(lines: DataFrame, inp: FulfilmentInputs, profile: str | ToteProfile = "1") -> DataFrame:
+@dataclass
+class MasterLookups:
+    """The masters reduced to one row per key, ready to join: on-shelf stores, products, locations."""
+
+    shelf: DataFrame
+    products: DataFrame
+    locations: DataFrame
+
+    @classmethod
+    def of(cls, inp: FulfilmentInputs) -> MasterLookups:
+        return cls(feed_ops.on_shelf_stores(inp.routes), master.product_lookup(inp.products),
+                   master.location_lookup(inp.pick_locations))
+
+    def persist(self) -> MasterLookups:
+        for df in (self.shelf, self.products, self.locations):
+            df.persist()
+        return self
+
+    def unpersist(self) -> None:
+        for df in (self.shelf, self.products, self.locations):
+            df.unpersist()
+
+
+def enrich(lines: DataFrame, inp: FulfilmentInputs, profile: str | ToteProfile = "1",
+           lookups: MasterLookups | None = None) -> DataFrame:
     """Master values, walk position, unit loads and the packable status of each line."""
-    enriched = master.enrich_from_master(lines, inp.products)
-    located = master.attach_pick_location(enriched, inp.pick_locations)
+    enriched = master.enrich_from_master(lines, inp.products, lookups.products if lookups else None)
+    located = master.attach_pick_location(enriched, inp.pick_locations,
+                                          lookups.locations if lookups else None)
     loaded = master.derive_unit_load(located, profile)
     return master.split_packable_lines(loaded)
 
