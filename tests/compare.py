@@ -60,6 +60,10 @@ def same_rows(spark_df, con, sql: str) -> tuple[bool, str]:
 
 # Job name and the reference query stating its result.
 REFERENCE_QUERIES = {
+    "format_manifest": "PRINTED_MANIFEST_FIELDS",
+    "tote_manifest": "TRAILING_WEEK_MANIFEST",
+    "format_summary": "DELIVERY_SUMMARY_TEXT",
+    "delivery_report": "DELIVERY_SUMMARY_TEXT",
     "stage_totals_by_day": "UNITS_PER_STAGE_AND_DAY",
     "store_tote_trend": "STORE_DAILY_TOTES",
     "empty_first_totes": "GROUPS_WITH_EMPTY_FIRST_TOTE",

@@ -793,3 +793,45 @@ SELECT work_date, store_no, category, min(tote_no) AS first_tote, max(tote_no) A
        CAST(sum(units) AS BIGINT) AS units
 FROM allocations GROUP BY ALL HAVING min(tote_no) > 1
 """
+
+_PRINTED = """,
+printed AS (
+  SELECT tote_id, tote_label, store_name, strftime(work_day, '%Y-%m-%d') AS work_date,
+         right('0000' || route_no, 4) AS route, right('0000' || store_id, 5) AS store,
+         CASE WHEN gross_kg IS NOT NULL THEN format('{:,.2f}', CAST(round(gross_kg, 2) AS DOUBLE)) END AS weight,
+         CASE WHEN volume IS NOT NULL THEN format('{:,.3f}', CAST(round(volume, 3) AS DOUBLE)) END AS volume,
+         qty, tote_type, delivery_mode, route_no, work_day
+  FROM classified
+)"""
+
+PRINTED_MANIFEST_FIELDS = _with(TOTE_TOTALS.format(source="pick_history"), _PRINTED) + """
+SELECT tote_id, tote_label, store_name, work_date, route, store, weight, volume FROM printed
+"""
+
+TRAILING_WEEK_MANIFEST = _with(_DATED_HISTORY, ",", TOTE_TOTALS.format(source="recent_history"), _PRINTED) + """
+SELECT work_date, route, tote_id, tote_label, store, store_name, qty, weight, volume, tote_type, delivery_mode
+FROM printed ORDER BY work_day DESC, route_no ASC NULLS FIRST, tote_id ASC NULLS FIRST
+"""
+
+_SHOWN = """
+SELECT coalesce(delivery_mode, '') AS delivery_mode,
+       CASE WHEN coalesce(small, 0) = 0 THEN '' ELSE format('{:,}', small) END AS small,
+       CASE WHEN coalesce(large, 0) = 0 THEN '' ELSE format('{:,}', large) END AS large,
+       CASE WHEN coalesce(full_case, 0) = 0 THEN '' ELSE format('{:,}', full_case) END AS full_case,
+       CASE WHEN coalesce(outside, 0) = 0 THEN '' ELSE format('{:,}', outside) END AS outside,
+       CASE WHEN coalesce(total, 0) = 0 THEN '' ELSE format('{:,}', total) END AS total
+FROM margins
+"""
+
+DELIVERY_SUMMARY_TEXT = (_with(_DATED_HISTORY, ",", TOTE_TOTALS.format(source="recent_history"), _CROSSTAB)
+                         + """,
+margins AS (
+  SELECT delivery_mode, small, large, full_case, outside,
+         coalesce(small, 0) + coalesce(large, 0) + coalesce(full_case, 0) + coalesce(outside, 0) AS total
+  FROM crosstab
+  UNION ALL
+  SELECT 'Grand Total', coalesce(sum(small), 0), coalesce(sum(large), 0), coalesce(sum(full_case), 0),
+         coalesce(sum(outside), 0),
+         coalesce(sum(small), 0) + coalesce(sum(large), 0) + coalesce(sum(full_case), 0) + coalesce(sum(outside), 0)
+  FROM crosstab
+)""" + _SHOWN)
