@@ -110,8 +110,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     cores. On a real landing with many files this is a no-op: no shuffle is
     added when the scan already has enough partitions.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    return df.repartition(target) if partitions < target else df
 
 
 def _arrow_can_open(uri: str) -> bool:
