@@ -12,12 +12,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from totewise import config, schemas
 from totewise.operators import catalog as cat
 from totewise.streaming.common import landing_stream, read_batches, run_available, write_batch
 
 
+ISSUED = StructType([StructField("max_id", IntegerType(), True)])
+
+
 @dataclass
 class CatalogStreamState:
     root: str
@@ -34,18 +38,26 @@ class CatalogStreamState:
     def rejected(self) -> str:
         return f"{self.root}/rejected"
 
+    @property
+    def issued(self) -> str:
+        """One row per batch: the highest id it issued."""
+        return f"{self.root}/issued_ids"
+
 
 def _batch_handler(base: DataFrame, state: CatalogStreamState, default_image: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         checked = cat.validate_catalog_rows(batch)
         write_batch(checked.filter(F.col("status") != "valid"), state.rejected, batch_id)
-        earlier = read_batches(spark, state.inserted, schemas.CATALOG_ENTRIES).filter(F.col("batch_id") < batch_id)
-        ids = base.select("id").unionByName(earlier.select("id"))
+        earlier = read_batches(spark, state.issued, ISSUED).filter(F.col("batch_id") < batch_id)
+        ids = base.select("id").unionByName(earlier.select(F.col("max_id").alias("id")))
         start = F.coalesce(ids.select(F.max("id")).scalar(), F.lit(0))
         rows = cat.new_catalog_rows(checked.filter(F.col("status") == "valid"), start,
                                     F.current_timestamp().cast("timestamp_ntz"), default_image)
         write_batch(rows, state.inserted, batch_id)
+        issued = read_batches(spark, state.inserted, schemas.CATALOG_ENTRIES).filter(F.col("batch_id") == batch_id)
+        write_batch(issued.agg(F.max("id").alias("max_id")).filter(F.col("max_id").isNotNull()),
+                    state.issued, batch_id)
 
     return handle
 
