@@ -49,7 +49,8 @@ def new_catalog_rows(valid: DataFrame, start_id: Column, now: _dt.datetime | Col
                      default_image: str = config.DEFAULT_CATALOG_IMAGE) -> DataFrame:
     """Valid submissions as catalog rows with ids ``start_id + 1, + 2, ...`` by submission order."""
     numbered = number_rows(valid, [F.col("submitted_at").asc(), F.col("request_id").asc()], "_seq")
-    created = now if isinstance(now, Column) else F.lit(now).cast("timestamp_ntz")
+    created = now if isinstance(now, Column) else \
+        F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")
     image = F.when(F.col("image_url").isNull() | (F.col("image_url") == ""), F.lit(default_image)) \
         .otherwise(F.col("image_url"))
     return numbered.select((start_id + F.col("_seq")).cast("int").alias("id"), "name", "origin",
