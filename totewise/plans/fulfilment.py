@@ -7,8 +7,8 @@ Physical plan, in order:
    adaptive execution from their measured size);
 2. one hash shuffle by packing group (work date, store, category), a sort into
    packing order and the streaming packer;
-3. one hash shuffle by (store, category) for labels, running volume and the
-   numbering inside each tote.
+3. one hash shuffle by (month-day, store, category) for labels, running
+   volume and the numbering inside each tote.
 
 Master-data maintenance (new products, slot products) and audits read the
 same typed feed. ``run_split_totes`` writes every output of the job.
@@ -36,6 +36,8 @@ SPLIT_COLUMNS = ["line_id", "work_date", "store_no", "category", "product_code",
 
 @dataclass
 class FulfilmentInputs:
+    """The raw feed and the master tables of one run."""
+
     feed: DataFrame
     routes: DataFrame
     products: DataFrame
