@@ -47,6 +47,7 @@ def _feed(spark, rows):
 
 
 def test_cleaning_rules(spark):
+    # Feed lines, stores and products are made up for the test.
     rows = [
         (1, {"col4": "STORE_ID", "col6": "DELIVERY_DATE", "col17": "PICK_QTY"}),
         (2, {"col4": "123 ", "col6": "05/10/68", "col7": "1", "col9": "0200001", "col17": "5"}),
