@@ -106,9 +106,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a scan over at least ``min_partitions`` tasks when its files give fewer.
 
     A landing of a few large files (one Parquet row group each) scans in a
-    few tasks, which would leave the row-by-row typing of the feed on a few
-    cores. On a real landing with many files this is a no-op: no shuffle is
-    added when the scan already has enough partitions.
+    few tasks. When the per-row work before the first shuffle is heavy, a
+    round-robin repartition puts it on all cores; it costs a shuffle of the
+    raw rows, so it is off by default. With many files it is a no-op.
     """
     try:
         target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
@@ -142,7 +142,7 @@ def _check_merged_schema(spark: SparkSession, path: str, schema: StructType) ->
 
 
 def read_pick_feed(spark: SparkSession, path: str, fmt: str = "parquet",
-                   validate: bool = True) -> DataFrame:
+                   validate: bool = True, spread_scan: bool = False) -> DataFrame:
     """Scan the landed pick feed: line id, 17 positional text columns, file and landing time.
 
     Values are returned exactly as stored. The schema is declared; with
@@ -154,9 +154,11 @@ def read_pick_feed(spark: SparkSession, path: str, fmt: str = "parquet",
     if fmt == "parquet":
         if validate:
             validate_parquet_files(spark, path, schemas.PICK_FEED)
-        return spread(spark.read.schema(schemas.PICK_FEED).parquet(path))
+        df = spark.read.schema(schemas.PICK_FEED).parquet(path)
+        return spread(df) if spread_scan else df
     if fmt == "csv":
-        return spread(spark.read.schema(schemas.PICK_FEED)
-                      .option("header", "true").option("enforceSchema", "false")
-                      .option("mode", "FAILFAST").csv(path))
+        df = (spark.read.schema(schemas.PICK_FEED)
+              .option("header", "true").option("enforceSchema", "false")
+              .option("mode", "FAILFAST").csv(path))
+        return spread(df) if spread_scan else df
     raise ValueError(f"unsupported feed format {fmt!r}")
