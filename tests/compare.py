@@ -60,6 +60,8 @@ def same_rows(spark_df, con, sql: str) -> tuple[bool, str]:
 
 # Job name and the reference query stating its result.
 REFERENCE_QUERIES = {
+    "pick_walk_length": "TOTE_WALK_LENGTHS",
+    "oversize_by_product": "OVERSIZE_IMPACT_BY_PRODUCT_WEEK",
     "format_manifest": "PRINTED_MANIFEST_FIELDS",
     "tote_manifest": "TRAILING_WEEK_MANIFEST",
     "format_summary": "DELIVERY_SUMMARY_TEXT",

@@ -234,3 +234,29 @@ def empty_first_totes(allocations: DataFrame) -> DataFrame:
             .agg(F.min("tote_no").alias("first_tote"), F.max("tote_no").alias("tote_count"),
                  F.sum("units").cast("bigint").alias("units"))
             .filter(F.col("first_tote") > 1))
+
+
+def pick_walk_length(allocations: DataFrame) -> DataFrame:
+    """Per packed tote: lines, distinct walk locations and zones the picker visits."""
+    return (allocations.filter(F.col("units") > 0)
+            .groupBy(*TOTE)
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.countDistinct("loc").alias("locations"),
+                 F.countDistinct("zone").alias("zones")))
+
+
+def oversize_by_product(oversize_lines: DataFrame, allocations: DataFrame) -> DataFrame:
+    """Per product and week: lines packed alone (oversize or no weight), their units and totes.
+
+    ``oversize_lines`` are ``oversize_units`` rows with ``product_code`` and
+    ``work_date``; totes are the distinct totes their units went into.
+    """
+    week = F.date_trunc("week", F.col("work_date")).cast("date")
+    lines = oversize_lines.select("line_id", "product_code", week.alias("week"), "qty")
+    totes = (allocations.join(lines.select("line_id", "product_code", "week"), "line_id")
+             .groupBy("product_code", "week")
+             .agg(F.countDistinct("work_date", "store_no", "category", "tote_no").alias("totes")))
+    per = (lines.groupBy("product_code", "week")
+           .agg(F.count(F.lit(1)).alias("lines"), F.sum("qty").cast("bigint").alias("units")))
+    return (per.join(totes, ["product_code", "week"], "left")
+            .withColumn("totes", F.coalesce(F.col("totes"), F.lit(0)).cast("bigint")))

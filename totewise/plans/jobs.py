@@ -534,3 +534,17 @@ def store_tote_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def empty_first_totes(spark: SparkSession, data_dir: str, profile: str = "1") -> DataFrame:
     """Packing groups whose first tote stayed empty (their first unit did not fit an empty tote)."""
     return picklist.empty_first_totes(ful.allocations(_inputs(spark, data_dir), profile, carry=[]))
+
+
+def pick_walk_length(spark: SparkSession, data_dir: str, profile: str = "1") -> DataFrame:
+    """Lines, distinct walk locations and zones per packed tote, to compare pick effort."""
+    return picklist.pick_walk_length(ful.allocations(_inputs(spark, data_dir), profile, carry=[]))
+
+
+def oversize_by_product(spark: SparkSession, data_dir: str, profile: str = "1") -> DataFrame:
+    """Lines, units and totes per product and week whose units are packed alone."""
+    inp = _inputs(spark, data_dir)
+    packable = ful.packable_lines(inp, profile)
+    flagged = packing.oversize_units(packable, profile).join(
+        packable.select("line_id", "product_code", "work_date"), "line_id")
+    return picklist.oversize_by_product(flagged, ful.allocations(inp, profile, carry=[]))

@@ -835,3 +835,25 @@ margins AS (
          coalesce(sum(small), 0) + coalesce(sum(large), 0) + coalesce(sum(full_case), 0) + coalesce(sum(outside), 0)
   FROM crosstab
 )""" + _SHOWN)
+
+TOTE_WALK_LENGTHS = _with(TYPED_FEED, _enriched(), _packed()) + """
+SELECT a.work_date, a.store_no, a.category, a.tote_no, count(*) AS lines,
+       count(DISTINCT p.loc) AS locations, count(DISTINCT p.zone) AS zones
+FROM allocations a JOIN packable p USING (line_id)
+GROUP BY ALL
+"""
+
+OVERSIZE_IMPACT_BY_PRODUCT_WEEK = _with(TYPED_FEED, _enriched(), _packed()) + """,
+alone AS (
+  SELECT line_id, product_code, CAST(date_trunc('week', work_date) AS DATE) AS week, qty
+  FROM packable WHERE unit_weight_g IS NULL OR unit_weight_g > 22000 OR volume_e7 > 350000
+),
+tote_counts AS (
+  SELECT l.product_code, l.week, count(DISTINCT (a.work_date, a.store_no, a.category, a.tote_no)) AS totes
+  FROM allocations a JOIN alone l USING (line_id) GROUP BY ALL
+)
+SELECT l.product_code, l.week, count(*) AS lines, CAST(sum(l.qty) AS BIGINT) AS units,
+       CAST(coalesce(max(t.totes), 0) AS BIGINT) AS totes
+FROM alone l LEFT JOIN tote_counts t ON t.product_code IS NOT DISTINCT FROM l.product_code AND t.week = l.week
+GROUP BY l.product_code, l.week
+"""
