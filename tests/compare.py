@@ -60,6 +60,7 @@ def same_rows(spark_df, con, sql: str) -> tuple[bool, str]:
 
 # Job name and the reference query stating its result.
 REFERENCE_QUERIES = {
+    "tote_weight_outliers": "TOTE_WEIGHT_OUTLIERS",
     "pick_walk_length": "TOTE_WALK_LENGTHS",
     "oversize_by_product": "OVERSIZE_IMPACT_BY_PRODUCT_WEEK",
     "format_manifest": "PRINTED_MANIFEST_FIELDS",

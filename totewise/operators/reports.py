@@ -202,3 +202,23 @@ def filter_trailing_dates(archive: DataFrame, as_of: _dt.date = config.DEFAULT_A
     archive Spark reads only the partitions of the window.
     """
     return archive.filter(F.col(date_col) > F.lit(as_of - _dt.timedelta(days=days)))
+
+
+def tote_weight_outliers(totes: DataFrame, factor: float = 2.0) -> DataFrame:
+    """Totes whose gross weight is over ``factor`` times, or under 1 / ``factor`` of, the average
+    gross weight of totes of the same store and tote type.
+
+    ``totes`` are classified tote totals with ``gross_kg``; totes without an id
+    or a weight are left out. The per-(store, type) averages are one row per
+    store and type, a small table joined back to the totes.
+    """
+    weighed = (totes.filter(F.col("tote_id").isNotNull() & F.col("gross_kg").isNotNull())
+               .withColumn("store_key", rtrim_blanks("store_id")))
+    typical = (weighed.groupBy("store_key", "tote_type")
+               .agg(F.avg(F.col("gross_kg").cast("double")).alias("typical_kg")))
+    ratio = F.col("gross_kg").cast("double") / F.col("typical_kg")
+    return (weighed.join(typical, ["store_key", "tote_type"])
+            .withColumn("ratio", ratio)
+            .filter((F.col("ratio") > F.lit(factor)) | (F.col("ratio") < F.lit(1.0 / factor)))
+            .select("tote_id", "work_date", F.col("store_key").alias("store_id"), "tote_type",
+                    "gross_kg", "typical_kg", "ratio"))

@@ -548,3 +548,9 @@ def oversize_by_product(spark: SparkSession, data_dir: str, profile: str = "1")
     flagged = packing.oversize_units(packable, profile).join(
         packable.select("line_id", "product_code", "work_date"), "line_id")
     return picklist.oversize_by_product(flagged, ful.allocations(inp, profile, carry=[]))
+
+
+def tote_weight_outliers(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
+    """Archived totes far from the average gross weight of their store and tote type."""
+    return reports.tote_weight_outliers(man.classified_totes(_history(spark, data_dir),
+                                                             _routes(spark, data_dir)), factor)

@@ -857,3 +857,16 @@ SELECT l.product_code, l.week, count(*) AS lines, CAST(sum(l.qty) AS BIGINT) AS
 FROM alone l LEFT JOIN tote_counts t ON t.product_code IS NOT DISTINCT FROM l.product_code AND t.week = l.week
 GROUP BY l.product_code, l.week
 """
+
+TOTE_WEIGHT_OUTLIERS = _with(TOTE_TOTALS.format(source="pick_history")) + """,
+weighed AS (
+  SELECT *, rtrim(store_id) AS store_key FROM classified WHERE tote_id IS NOT NULL AND gross_kg IS NOT NULL
+),
+typical AS (
+  SELECT store_key, tote_type, avg(CAST(gross_kg AS DOUBLE)) AS typical_kg FROM weighed GROUP BY ALL
+)
+SELECT w.tote_id, w.work_date, w.store_key AS store_id, w.tote_type, w.gross_kg, t.typical_kg,
+       CAST(w.gross_kg AS DOUBLE) / t.typical_kg AS ratio
+FROM weighed w JOIN typical t ON t.store_key = w.store_key AND t.tote_type = w.tote_type
+WHERE CAST(w.gross_kg AS DOUBLE) / t.typical_kg > 2.0 OR CAST(w.gross_kg AS DOUBLE) / t.typical_kg < 0.5
+"""
