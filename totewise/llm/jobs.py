@@ -11,13 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import mixing, near_duplicates, phrase_index, resampling, token_store
+from . import (
+    link_trust, mixing, near_duplicates, personal_data, phrase_index, quality_votes, resampling, suffix_tree,
+    token_store, warc_archive)
 from .storage import shared_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Labelled documents fall into four groups; sound and harmless text is what the corpus should consist of.
 LABEL_GROUP = F.col("quality") * 2 + F.col("toxic")
 SOUND_AND_HARMLESS = 2
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
+             ("org", "/fr/", "allow")]
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -58,3 +62,36 @@ def stored_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None
     tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     token_store.write_tokens(read(spark, folder, "documents"), path, tokenizer, end_id=0)
     return token_store.token_summary(spark, path)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, repeated payloads as revisits, and list what the archives hold."""
+    path = shared_path(spark, "archives")
+    warc_archive.write_archives(read(spark, folder, "pages"), path)
+    return warc_archive.read_archives(spark, path)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds e-mail and IP addresses, card and phone numbers."""
+    found = personal_data.find_personal_data(read(spark, folder, "documents"))
+    return found.select("doc_id", *(f"n_{kind}" for kind in personal_data.KINDS),
+                        F.sha2(personal_data.as_text("base"), 256).alias("base_sha256"),
+                        personal_data.as_text("spans").alias("spans"))
+
+
+def voted_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text counts per document, and whether the rules' weighted votes keep it."""
+    judged = quality_votes.judge_quality(read(spark, folder, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "quality")
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed, by rule or by its host's standing in the link graph."""
+    return link_trust.judge_urls(read(spark, folder, "pages"), URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of each document by word shares alone, and by the suffix tree."""
+    return suffix_tree.score_documents(read(spark, folder, "documents"))
