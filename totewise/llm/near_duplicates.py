@@ -8,11 +8,11 @@ place that may be wrong, made of its other places, and all such pairs share a ke
 
 Documents with equal sets form a class and are compared once. Sharing keys makes candidates; full sets confirm them:
 
-1. in a few turns, every class is compared with one other, picked from its keys, that is not yet connected with it;
-2. classes that share a key but are still apart after that are compared pair by pair, if longer signatures
-   are close enough too.
+1. every class is compared with one other, picked from the keys they share;
+2. classes that share a key but are not connected yet are compared through their closest pairs, judged by longer signatures;
+3. classes that are still apart are compared pair by pair, if their longer signatures are close enough.
 
-So a group of many near copies costs about two comparisons each, and no link that could join two groups is left out.
+So a group of many near copies costs a few comparisons each, and no link that could join two groups is left out.
 """
 
 from __future__ import annotations
@@ -30,9 +30,8 @@ from .storage import stored
 
 PLACES = 64
 CHUNKS = 12
-MOST_DIFFERENCES = 2 * CHUNKS - 1
+CHUNK_EDGES = np.linspace(0, PLACES, CHUNKS + 1).astype(int)
 SHINGLES_AT_ONCE = 8192
-TURNS = 2
 # Of 256 values, two sets with similarity 0.8 differ in 51 on average, and in over 72 for one pair in two thousand.
 LONG_PLACES = 256
 MOST_LONG_DIFFERENCES = 72
@@ -62,10 +61,9 @@ def signature(shingles: np.ndarray, places: int = PLACES) -> np.ndarray:
 
 def signature_keys(signatures: np.ndarray) -> np.ndarray:
     """64 keys per signature: for each chunk and each of its places, a hash of the chunk's other places."""
-    edges = np.linspace(0, PLACES, CHUNKS + 1).astype(int)
     keys = np.empty(signatures.shape, np.uint64)
     codes = signatures.astype(np.uint64) + np.uint64(1)
-    for low, high in zip(edges[:-1], edges[1:]):
+    for low, high in zip(CHUNK_EDGES[:-1], CHUNK_EDGES[1:]):
         for left_out in range(low, high):
             key = np.full(len(codes), left_out, np.uint64)
             for place in range(low, high):
@@ -75,6 +73,16 @@ def signature_keys(signatures: np.ndarray) -> np.ndarray:
     return keys
 
 
+def first_shared_place(differs: np.ndarray) -> np.ndarray:
+    """For each row of differing places, the place left out in the first key that such a pair shares; -1 if none."""
+    wrong = np.add.reduceat(differs, CHUNK_EDGES[:-1], axis=1, dtype=np.int64)
+    chunk = np.argmax(wrong <= 1, axis=1)
+    low, high = CHUNK_EDGES[chunk], CHUNK_EDGES[chunk + 1]
+    inside = differs & (np.arange(PLACES) >= low[:, None]) & (np.arange(PLACES) < high[:, None])
+    place = np.where(inside.any(axis=1), np.argmax(inside, axis=1), low)
+    return np.where((wrong <= 1).any(axis=1), place, -1)
+
+
 def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
     """(doc_id, n_shingles, digest of the set, signature) of every whole text."""
 
@@ -95,7 +103,7 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
 
 
 def shared_keys(classes: DataFrame) -> DataFrame:
-    """(key, member) for all keys that at least two classes share."""
+    """(key, place left out, member) for all keys that at least two classes share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,23 +112,25 @@ def shared_keys(classes: DataFrame) -> DataFrame:
                 keys = signature_keys(found.reshape(-1, PLACES))
                 member = np.repeat(batch["member"].to_numpy(), PLACES)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.ravel().view(np.int64)), pa.array(member)], ["key", "member"])
+                    [pa.array(keys.ravel().view(np.int64)), pa.array(member),
+                     pa.array(np.tile(np.arange(PLACES, dtype=np.int8), len(found) // PLACES))],
+                    ["key", "member", "place"])
 
-    keys = classes.select("member", "signature").mapInArrow(run, "key long, member long")
+    keys = classes.select("member", "signature").mapInArrow(run, "key long, member long, place byte")
     several = (keys.groupBy("key").agg(F.min("member").alias("first"), F.max("member").alias("last"))
                .filter("first < last").select("key"))
     return keys.join(stored(several, "several"), "key")
 
 
-def apart_rows(keys: DataFrame, links: DataFrame | None, turn: int) -> DataFrame:
+def apart_rows(keys: DataFrame, links: DataFrame | None = None) -> DataFrame:
     """Members of keys that more than one component shares, with the key's largest component (``main``) and a member
-    picked from the key (``pick``: its id and component), another one each turn."""
-    rows = keys.select("key", "member")
+    picked from the key by hash (``pick``: its id and component)."""
+    rows = keys.select("key", "place", "member")
     rows = (rows.withColumn("component", F.col("member")) if links is None
             else stored(with_component(rows, connected(links), "member", "component"), "rows"))
     own = F.struct("member", "component")
     counts = rows.groupBy("key", "component").agg(
-        F.count("*").alias("n"), F.min(F.struct(F.xxhash64("member", F.lit(turn)), own.alias("own"))).alias("pick"))
+        F.count("*").alias("n"), F.min(F.struct(F.xxhash64("member"), own.alias("own"))).alias("pick"))
     several = (counts.groupBy("key").agg(F.max_by("component", "n").alias("main"), F.min("pick").alias("pick"),
                                          F.count("*").alias("n"))
                .filter("n > 1").select("key", "main", F.col("pick.own").alias("pick")))
@@ -135,18 +145,25 @@ def one_try_each(apart: DataFrame) -> DataFrame:
             .withColumn("_rank", F.row_number().over(most)).filter("_rank = 1").select("a", "b"))
 
 
-def all_tries(apart: DataFrame, sets: DataFrame) -> DataFrame:
-    """All pairs (a, b) of different components that share a key and whose long signatures are close enough.
+def all_tries(apart: DataFrame, sets: DataFrame, closest: bool) -> DataFrame:
+    """All pairs (a, b) of different components that share a key and whose long signatures are close enough;
+    with ``closest``, only the closest pair of each member with each other component.
 
-    Reads the rows key by key and holds the signatures of one key at a time.
+    Reads the rows key by key and holds the signatures of one key at a time. A pair that shares several keys is
+    looked at under the first of them only.
     """
 
-    def pairs_of(member: np.ndarray, component: np.ndarray, main: int, found: np.ndarray) -> Iterator[np.ndarray]:
+    def pairs_of(member: np.ndarray, component: np.ndarray, main: int, place: int,
+                 found: np.ndarray) -> Iterator[np.ndarray]:
         for at in np.flatnonzero(component != main):
             others = np.flatnonzero((component != component[at]) & ((component == main) | (component < component[at])))
-            for part in (slice(0, PLACES), slice(0, LONG_PLACES)):
-                wrong = np.count_nonzero(found[others, part] != found[at, part], axis=1)
-                others = others[wrong <= (MOST_DIFFERENCES if part.stop == PLACES else MOST_LONG_DIFFERENCES)]
+            others = others[first_shared_place(found[others, :PLACES] != found[at, :PLACES]) == place]
+            wrong = np.count_nonzero(found[others] != found[at], axis=1)
+            if closest:
+                order = np.argsort(wrong, kind="stable")
+                order = order[np.unique(component[others[order]], return_index=True)[1]]
+                others, wrong = others[order], wrong[order]
+            others = others[wrong <= MOST_LONG_DIFFERENCES]
             yield np.stack((np.full(len(others), member[at]), member[others]), axis=1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,16 +177,17 @@ def all_tries(apart: DataFrame, sets: DataFrame) -> DataFrame:
             edges = np.flatnonzero(np.diff(key)) + 1
             whole = len(key) if batch is None else (edges[-1] if len(edges) else 0)
             if whole:
-                member, component, main = (rows[c].to_numpy() for c in ("member", "component", "main"))
+                member, component, main, place = (
+                    rows[c].to_numpy() for c in ("member", "component", "main", "place"))
                 found = np.frombuffer(b"".join(rows["long_signature"].to_pylist()), np.uint8).reshape(-1, LONG_PLACES)
                 starts = [0, *edges[edges < whole]]
                 out = [x for a, b in zip(starts, [*starts[1:], whole])
-                       for x in pairs_of(member[a:b], component[a:b], main[a], found[a:b])]
+                       for x in pairs_of(member[a:b], component[a:b], main[a], place[a], found[a:b])]
                 pairs = np.unique(np.sort(np.concatenate(out), axis=1), axis=0) if out else np.zeros((0, 2), np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 1]), pa.array(pairs[:, 0])], ["a", "b"])
             held = rows.slice(whole).to_batches()
 
-    rows = apart.select("key", "member", "component", "main").join(sets.select("member", "long_signature"), "member")
+    rows = apart.select("key", "place", "member", "component", "main").join(sets.select("member", "long_signature"), "member")
     return (rows.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long").distinct())
 
 
@@ -212,13 +230,13 @@ def connected(links: DataFrame) -> DataFrame:
         both = links.select("a", "b").union(links.select("b", "a"))
         least = stored(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "least")
         large = stored(both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                       .filter("a != b").distinct(), "large")
+                       .filter("a != b"), "large")
         least = stored(large.groupBy("a").agg(F.min("b").alias("m")), "least")
         small = large.join(least, "a")
         after = stored(small.select(F.col("b").alias("a"), F.col("m").alias("b"))
                        .union(small.select("a", F.col("m").alias("b"))).filter("a != b").distinct(), "links")
         if same_rows(links, after):
-            return after.select(F.col("a").alias("member"), F.col("b").alias("component"))
+            return after.groupBy(F.col("a").alias("member")).agg(F.min("b").alias("component"))
         links = after
 
 
@@ -252,12 +270,10 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     candidates = stored(keys.select("member").distinct(), "candidates")
     sets = stored(full_sets(docs.join(candidates, docs[id_col] == candidates["member"], "left_semi"),
                             id_col, text_col, shingle_words), "sets")
-    links = None
-    for turn in range(TURNS):
-        found = confirmed(one_try_each(apart_rows(keys, links, turn)), sets, percent)
-        links = stored(found if links is None else links.union(found), "links")
-    rest = all_tries(apart_rows(keys, links, TURNS), sets)
-    links = stored(links.union(confirmed(rest, sets, percent)), "links")
+    links = stored(confirmed(one_try_each(apart_rows(keys)), sets, percent), "links")
+    for closest in (True, False):
+        more = all_tries(apart_rows(keys, links), sets, closest)
+        links = stored(links.union(confirmed(more, sets, percent)), "links")
 
     whole = with_component(classes.select("digest", "member"), connected(links), "member", "component_id")
     whole = stored(whole.select("digest", "component_id"), "components")
