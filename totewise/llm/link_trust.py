@@ -14,8 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .storage import broadcast_if_small, stored
+from .storage import stored
 
+# So many turns run as one plan before the scores are written.
+TURNS_PER_TABLE = 3
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINK = r"""(?i)(?:href|src)\s*=\s*["']?\s*(https?://[^"'\s>]+)"""
 
@@ -53,24 +55,25 @@ def host_edges(pages: DataFrame, hosts: DataFrame) -> DataFrame:
 
 def spread(seeds: DataFrame, edges: DataFrame, damping: float, turns: int) -> DataFrame:
     """Personalised PageRank: (host, score). Each turn a host keeps its seed share and passes ``damping`` of its score on,
-    in equal parts. The score of hosts without links returns to the seeds. Scores add up to the sum of all seeds."""
-    total = seeds.agg(F.sum("seed")).first()[0] or 0.0
-    seeds = stored(seeds.withColumn("seed", F.col("seed") / total if total else F.lit(0.0)), "seeds")
+    in equal parts; a host without links keeps it. Scores add up to the sum of all seeds."""
+    seeds = stored(seeds, "seeds")
+    alone = seeds.join(edges, seeds["host"] == edges["src"], "left_anti").select(
+        F.col("host").alias("src"), F.col("host").alias("dst"))
+    edges = edges.union(alone)
     out = edges.groupBy("src").agg(F.count("*").alias("links"))
     edges = stored(edges.join(out, "src"), "edges")
     scores = seeds.select("host", F.col("seed").alias("score"))
-    for _ in range(turns if total else 0):
-        passed = (edges.join(broadcast_if_small(scores), edges["src"] == scores["host"])
+    for turn in range(1, turns + 1):
+        passed = (edges.join(scores, edges["src"] == scores["host"])
                   .groupBy("dst").agg(F.sum(F.col("score") / F.col("links")).alias("passed")))
-        merged = (seeds.join(passed, seeds["host"] == passed["dst"], "left")
-                  .select("host", "seed", F.coalesce("passed", F.lit(0.0)).alias("passed")))
-        merged = stored(merged, "passed")
-        lost = 1 - damping * (merged.agg(F.sum("passed")).first()[0] or 0.0)
-        scores = stored(merged.select("host", (F.col("seed") * lost + damping * F.col("passed")).alias("score")), "scores")
-    return scores.withColumn("score", F.col("score") * total)
+        scores = (seeds.join(passed, seeds["host"] == passed["dst"], "left").select("host", (
+            (1 - damping) * F.col("seed") + damping * F.coalesce("passed", F.lit(0.0))).alias("score")))
+        if turn % TURNS_PER_TABLE == 0 or turn == turns:
+            scores = stored(scores, "scores")
+    return scores
 
 
-def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], damping: float = 0.85, turns: int = 10,
+def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], damping: float = 0.85, turns: int = 9,
                limit: float = 0.5) -> DataFrame:
     """Per row of ``pages`` (page_id, url, html): page_id, host, path, rule and verdict (``allow`` or ``block``).
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from .storage import broadcast_if_small, stored
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 DOC = ["_id", "_hash"]
 
 
@@ -35,8 +35,8 @@ def lower_ascii(text: Column) -> Column:
 
 
 def words(text: Column) -> Column:
-    """Letters, digits and all characters beyond ASCII make words; null has none."""
-    return F.coalesce(F.regexp_extract_all(lower_ascii(text), F.lit(WORD), F.lit(0)),
+    """Letters, digits and all characters beyond ASCII make words, here as written; null has none."""
+    return F.coalesce(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)),
                       F.array().cast("array<string>"))
 
 
@@ -48,7 +48,8 @@ def corpus(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def benchmark_items(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Items with at least one word, each distinct (id, words) once, under a key ``_item``."""
-    return (items.select(F.col(id_col).alias("item_id"), words(F.col(text_col)).alias("item_words"))
+    return (items.select(F.col(id_col).alias("item_id"),
+                         F.transform(words(F.col(text_col)), lower_ascii).alias("item_words"))
             .filter(F.size("item_words") > 0).distinct()
             .withColumn("_item", F.xxhash64("item_id", "item_words")))
 
@@ -57,7 +58,7 @@ def rare_places(documents: DataFrame, items: DataFrame, window: int, per_window:
     """The rarest words of each window: (_item, item_id, item_words, place, term)."""
     places = items.select("*", F.posexplode("item_words").alias("place", "term"))
     vocabulary = stored(places.select("term").distinct(), "vocabulary")
-    counts = (documents.select(F.explode("_words").alias("term"))
+    counts = (documents.select(F.explode("_words").alias("word")).select(lower_ascii(F.col("word")).alias("term"))
               .join(broadcast_if_small(vocabulary), "term").groupBy("term").agg(F.count("*").alias("n")))
     last_start = F.greatest(F.lit(0), F.size("item_words") - window)
     starts = F.sequence(F.greatest(F.lit(0), F.col("place") - window + 1), F.least(F.col("place"), last_start))
@@ -71,10 +72,11 @@ def rare_places(documents: DataFrame, items: DataFrame, window: int, per_window:
 def build_postings(documents: DataFrame, terms: DataFrame, window: int) -> DataFrame:
     """Index of ``terms``: each occurrence with its document, position and surrounding words."""
     first = F.greatest(F.lit(0), F.col("pos") - window + 1)
-    return (documents.select("*", F.posexplode("_words").alias("pos", "term"))
+    return (documents.select("*", F.posexplode("_words").alias("pos", "word"))
+            .withColumn("term", lower_ascii(F.col("word")))
             .join(broadcast_if_small(terms), "term")
             .select("term", *DOC, "pos", first.alias("first"),
-                    F.slice("_words", first + 1, F.col("pos") - first + window).alias("around")))
+                    F.transform(F.slice("_words", first + 1, F.col("pos") - first + window), lower_ascii).alias("around")))
 
 
 def phrase_matches(postings: DataFrame, places: DataFrame, window: int) -> DataFrame:
