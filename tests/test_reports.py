@@ -55,3 +55,14 @@ def test_full_case_rule_is_optional(spark):
     assert plain == {"m": (1, 2, None, None), None: (None, None, None, 1)}
     ruled = {r.delivery_mode: tuple(r)[1:] for r in reports.delivery_crosstab(df, F.col("qty") >= 30).collect()}
     assert ruled == {"m": (1, 1, 1, None), None: (None, None, None, 1)}
+
+
+def test_a_tote_with_a_missing_store_name_counts_once(spark):
+    totals = spark.createDataFrame(
+        [("D100500123011", "05/10/2025", "123", "Shop", "0401", "1/1", 4, Decimal("2.0"), Decimal("0.01")),
+         ("D100500123011", "05/10/2025", "123 ", None, "0401", "1/1", 6, Decimal("3.0"), Decimal("0.02"))],
+        "tote_id string, work_date string, store_id string, store_name string, route_no string, tote_label string, "
+        "qty long, weight_kg decimal(38,4), volume decimal(38,7)")
+    row = reports.whole_totes(totals).collect()
+    assert [(r.store_id, r.store_name, r.qty, r.weight_kg) for r in row] == [("123", "Shop", 10, Decimal("5.0"))]
+    assert [r.totes for r in reports.store_tote_trend(reports.whole_totes(totals)).collect()] == [1]

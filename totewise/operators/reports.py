@@ -61,6 +61,19 @@ def tote_totals(history: DataFrame) -> DataFrame:
                  F.sum(line_volume).cast(DecimalType(38, 7)).alias("volume")))
 
 
+def whole_totes(totals: DataFrame) -> DataFrame:
+    """Tote totals with one row per tote, day and store.
+
+    Archived lines of a tote may differ in store name, route or label (some are NULL) and then stand in
+    several rows of ``tote_totals``; here their sums are added up, and the largest value of each stands for all.
+    """
+    return (totals.filter(F.col("tote_id").isNotNull())
+            .groupBy("tote_id", "work_date", rtrim_blanks("store_id").alias("store_id"))
+            .agg(*[F.max(c).alias(c) for c in ("store_name", "route_no", "tote_label")],
+                 F.sum("qty").alias("qty"), F.sum("weight_kg").cast(DecimalType(38, 4)).alias("weight_kg"),
+                 F.sum("volume").cast(DecimalType(38, 7)).alias("volume")))
+
+
 def store_modes(routes: DataFrame) -> DataFrame:
     """Per store (trailing blanks removed): smallest non-NULL delivery mode and route rows."""
     return (routes.groupBy(rtrim_blanks("store_id").alias("_store"))
@@ -180,14 +193,14 @@ def format_summary(summary: DataFrame, blank_zero: bool = True,
 def store_tote_trend(totes: DataFrame, days: int = 7) -> DataFrame:
     """Totes and units per store and day, with the store's trailing average of totes per day.
 
-    ``totes`` are tote totals; totes without an id or a readable date are left
+    ``totes`` are whole totes; those without a readable date are left
     out. The average is over the calendar days ``work_date - days + 1`` to
     ``work_date`` (days without totes count as zero), one window per store.
     """
-    daily = (totes.filter(F.col("tote_id").isNotNull())
+    daily = (totes
              .withColumn("work_day", parse_dmy_date("work_date"))
              .filter(F.col("work_day").isNotNull())
-             .groupBy(rtrim_blanks("store_id").alias("store_id"), F.col("work_day").alias("work_date"))
+             .groupBy("store_id", F.col("work_day").alias("work_date"))
              .agg(F.count(F.lit(1)).alias("totes"), F.sum("qty").cast("bigint").alias("units")))
     span = (Window.partitionBy("store_id").orderBy(F.unix_date("work_date"))
             .rangeBetween(-(days - 1), 0))
@@ -204,12 +217,22 @@ def filter_trailing_dates(archive: DataFrame, as_of: _dt.date = config.DEFAULT_A
     return archive.filter(F.col(date_col) > F.lit(as_of - _dt.timedelta(days=days)))
 
 
+def filter_trailing_dates(archive: DataFrame, as_of: _dt.date = config.DEFAULT_AS_OF, days: int = 7,
+                          date_col: str = "work_date") -> DataFrame:
+    """Trailing-days filter for an archive stored by real dates (for example partitioned by day).
+
+    The predicate is on the date column itself, so on a day-partitioned
+    archive Spark reads only the partitions of the window.
+    """
+    return archive.filter(F.col(date_col) > F.lit(as_of - _dt.timedelta(days=days)))
+
+
 def tote_weight_outliers(totes: DataFrame, factor: float = 2.0) -> DataFrame:
     """Totes whose gross weight is over ``factor`` times, or under 1 / ``factor`` of, the average
     gross weight of totes of the same store and tote type.
 
-    ``totes`` are classified tote totals with ``gross_kg``; totes without an id
-    or a weight are left out. The per-(store, type) averages are one row per
+    ``totes`` are whole totes, classified, with ``gross_kg``; totes without a
+    weight are left out. The per-(store, type) averages are one row per
     store and type, a small table joined back to the totes.
     """
     weighed = (totes.filter(F.col("tote_id").isNotNull() & F.col("gross_kg").isNotNull())

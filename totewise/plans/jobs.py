@@ -528,7 +528,7 @@ def stage_totals_by_day(spark: SparkSession, data_dir: str, profile: str = "1")
 
 def store_tote_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived totes and units per store and day with a trailing 7-day average of totes."""
-    return reports.store_tote_trend(reports.tote_totals(_history(spark, data_dir)))
+    return reports.store_tote_trend(reports.whole_totes(reports.tote_totals(_history(spark, data_dir))))
 
 
 def empty_first_totes(spark: SparkSession, data_dir: str, profile: str = "1") -> DataFrame:
@@ -552,5 +552,6 @@ def oversize_by_product(spark: SparkSession, data_dir: str, profile: str = "1")
 
 def tote_weight_outliers(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
     """Archived totes far from the average gross weight of their store and tote type."""
-    return reports.tote_weight_outliers(man.classified_totes(_history(spark, data_dir),
-                                                             _routes(spark, data_dir)), factor)
+    totes = reports.whole_totes(reports.tote_totals(_history(spark, data_dir)))
+    typed = reports.classify_tote(reports.attach_delivery_mode(totes, _routes(spark, data_dir)))
+    return reports.tote_weight_outliers(reports.gross_weight(typed), factor)

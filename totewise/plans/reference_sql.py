@@ -778,7 +778,15 @@ SELECT e.work_date, e.cleaned, e.packable, coalesce(l.packed, CAST(0 AS DECIMAL(
 FROM early e LEFT JOIN late l USING (work_date)
 """
 
-STORE_DAILY_TOTES = _with(TOTE_TOTALS.format(source="pick_history")) + """,
+# One row per tote, day and store, whatever names, routes and labels its lines carry.
+WHOLE_TOTES = TOTE_TOTALS.format(source="pick_history").replace(
+    "SELECT tote_id, work_date, store_id, store_name, route_no, tote_label,",
+    "SELECT tote_id, work_date, rtrim(store_id) AS store_id, max(store_name) AS store_name, "
+    "max(route_no) AS route_no, max(tote_label) AS tote_label,").replace(
+    "GROUP BY tote_id, work_date, store_id, store_name, route_no, tote_label",
+    "WHERE tote_id IS NOT NULL GROUP BY tote_id, work_date, rtrim(store_id)")
+
+STORE_DAILY_TOTES = _with(WHOLE_TOTES) + """,
 daily AS (
   SELECT rtrim(store_id) AS store_id, work_day AS work_date, count(*) AS totes, CAST(sum(qty) AS BIGINT) AS units
   FROM classified WHERE tote_id IS NOT NULL AND work_day IS NOT NULL GROUP BY ALL
@@ -858,7 +866,7 @@ FROM alone l LEFT JOIN tote_counts t ON t.product_code IS NOT DISTINCT FROM l.pr
 GROUP BY l.product_code, l.week
 """
 
-TOTE_WEIGHT_OUTLIERS = _with(TOTE_TOTALS.format(source="pick_history")) + """,
+TOTE_WEIGHT_OUTLIERS = _with(WHOLE_TOTES) + """,
 weighed AS (
   SELECT *, rtrim(store_id) AS store_key FROM classified WHERE tote_id IS NOT NULL AND gross_kg IS NOT NULL
 ),
