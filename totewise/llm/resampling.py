@@ -61,8 +61,8 @@ def buckets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return both.astype(np.int64), np.concatenate((text, text[1:][inside]))
 
 
-def count_buckets(docs: DataFrame, labelled: DataFrame) -> dict[int, np.ndarray]:
-    """Per group of the labelled documents: n-grams by bucket, then documents by bucket, then all documents."""
+def count_buckets(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """(label_group, bucket, n, n_docs): n-grams and documents per group and bucket; bucket -1 holds a group's totals."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[int, np.ndarray] = {}
@@ -71,45 +71,53 @@ def count_buckets(docs: DataFrame, labelled: DataFrame) -> dict[int, np.ndarray]
                 bucket, text = buckets(texts)
                 group = rows["label_group"].to_numpy()
                 for g in np.unique(group):
-                    own = counts.setdefault(int(g), np.zeros(2 * BUCKETS + 1, np.int64))
+                    own = counts.setdefault(int(g), np.zeros((2, BUCKETS + 1), np.int64))
                     mine, of = bucket[group[text] == g], text[group[text] == g]
-                    own[:BUCKETS] += np.bincount(mine, minlength=BUCKETS)
-                    own[BUCKETS:-1] += np.bincount(np.unique(of * BUCKETS + mine) % BUCKETS, minlength=BUCKETS)
-                    own[-1] += np.sum(group == g)
+                    own[0, :BUCKETS] += np.bincount(mine, minlength=BUCKETS)
+                    own[1, :BUCKETS] += np.bincount(np.unique(of * BUCKETS + mine) % BUCKETS, minlength=BUCKETS)
+                    own[:, BUCKETS] += len(mine), np.sum(group == g)
         for g, own in counts.items():
-            used = np.flatnonzero(own)
+            used = np.flatnonzero(own.any(axis=0))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(used), g, np.int32)), pa.array(used.astype(np.int32)), pa.array(own[used])],
-                ["label_group", "bucket", "n"])
-
-    rows = (docs.join(F.broadcast(labelled), "_id").select("label_group", "text")
-            .mapInArrow(run, "label_group int, bucket int, n long")
-            .groupBy("label_group", "bucket").agg(F.sum("n").alias("n")).toPandas())
-    result = {}
-    for g, own in rows.groupby("label_group"):
-        result[int(g)] = np.zeros(2 * BUCKETS + 1)
-        result[int(g)][own["bucket"]] = own["n"]
-    return result
-
-
-def fit(counts: dict[int, np.ndarray], target: int) -> Models:
-    """Models from bucket counts; without target documents, all documents weigh the same."""
-    documents = {g: c[-1] for g, c in counts.items()}
-    others = sorted(g for g in counts if g != target)
-    if target not in counts or not others:
-        return Models(1.0, np.zeros(0), np.zeros((BUCKETS, 0)))
-    wanted, total = counts[target][:BUCKETS], sum(documents.values())
-    ratios = []
+                [pa.array(np.full(len(used), g, np.int32)), pa.array(np.where(used == BUCKETS, -1, used).astype(np.int32)),
+                 pa.array(own[0, used]), pa.array(own[1, used])], ["label_group", "bucket", "n", "n_docs"])
+
+    return (docs.join(F.broadcast(labelled), "_id").select("label_group", "text")
+            .mapInArrow(run, "label_group int, bucket int, n long, n_docs long")
+            .groupBy("label_group", "bucket").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs")))
+
+
+def fit(counts: DataFrame, target: int) -> Models:
+    """Models from stored bucket counts; without target documents, all documents weigh the same.
+
+    Only buckets in which a group clearly differs from the target reach the session's own process.
+    """
+    totals = {r.label_group: r for r in counts.filter("bucket = -1").collect()}
+    others = sorted(g for g in totals if g != target)
+    if target not in totals or not others:
+        return Models(1.0, np.zeros(0), np.zeros((BUCKETS, 0), np.float32))
+
+    def of(group: int, column: str) -> Column:
+        return F.sum(F.when(F.col("label_group") == group, F.col(column)).otherwise(0)).alias(f"{column}_{group}")
+
+    def log_share(group: int) -> Column:
+        return F.log((F.col(f"n_{group}") + 0.5) / F.lit(totals[group].n + 0.5 * BUCKETS))
+
+    ratios = {}
     for g in others:
-        own = counts[g][:BUCKETS]
-        having, both = counts[g][BUCKETS:-1], counts[g][BUCKETS:-1] + counts[target][BUCKETS:-1]
-        expected = both * documents[g] / (documents[g] + documents[target])
-        clear = np.abs(having - expected) > CLEAR_DIFFERENCE * np.sqrt(expected + 1)
-        ratio = np.log((own + 0.5) / (own.sum() + 0.5 * BUCKETS)) - np.log(
-            (wanted + 0.5) / (wanted.sum() + 0.5 * BUCKETS))
-        ratios.append(np.where(clear, ratio, 0.0))
-    share = np.array([documents[g] / documents[target] for g in others])
-    return Models(documents[target] / total, np.log(share), np.stack(ratios, axis=1))
+        share = totals[g].n_docs / (totals[g].n_docs + totals[target].n_docs)
+        expected = (F.col(f"n_docs_{g}") + F.col(f"n_docs_{target}")) * share
+        clear = F.abs(F.col(f"n_docs_{g}") - expected) > CLEAR_DIFFERENCE * F.sqrt(expected + 1)
+        ratios[f"ratio_{g}"] = F.when(clear, log_share(g) - log_share(target)).otherwise(0.0)
+    telling = (counts.filter("bucket >= 0").groupBy("bucket")
+               .agg(*[of(g, column) for g in totals for column in ("n", "n_docs")])
+               .select("bucket", *[ratio.alias(name) for name, ratio in ratios.items()])
+               .filter(" OR ".join(f"{name} != 0" for name in ratios)).toArrow())
+    log_ratio = np.zeros((BUCKETS, len(others)), np.float32)
+    for at, name in enumerate(ratios):
+        log_ratio[telling["bucket"].to_numpy(), at] = telling[name].to_numpy()
+    share = np.array([totals[g].n_docs / totals[target].n_docs for g in others])
+    return Models(totals[target].n_docs / sum(t.n_docs for t in totals.values()), np.log(share), log_ratio)
 
 
 def with_log_weight(docs: DataFrame, models: Models) -> DataFrame:
@@ -162,7 +170,8 @@ def resample(docs: DataFrame, labels: DataFrame, group: Column, target: int, id_
     labelled = (labels.select(F.col(id_col).alias("_id"), group.cast("int").alias("label_group")).dropna()
                 .dropDuplicates(["_id"]).orderBy(F.xxhash64("_id")).limit(MAX_LABELLED))
     named = docs.select(F.struct("*").alias("_doc"), F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
-    models = fit(count_buckets(named.select("_id", "text"), stored(labelled, "labelled")), target)
+    counts = stored(count_buckets(named.select("_id", "text"), stored(labelled, "labelled")), "buckets")
+    models = fit(counts, target)
     narrow = named.select("_id", F.xxhash64("text").alias("_hash"), "text")
     drawn = stored(with_log_weight(narrow, models).select("log_weight", drawing_key(seed).alias("key")), "weights")
     likely = drawn.filter(F.exp("log_weight") * models.target_share >= 0.5).count()
