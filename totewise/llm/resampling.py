@@ -31,6 +31,10 @@ BUCKETS = 1 << 20
 # At most this many labelled rows train the models; their ids and groups are copied to every executor.
 MAX_LABELLED = 200_000
 CLEAR_DIFFERENCE = 6.0
+# A group departs from the target only by a factor of at least three, so that many small differences cannot add up.
+LEAST_LOG_RATIO = 1.1
+# Rarer buckets tell little, and too many of them would catch other words with the same hash.
+LEAST_DOCUMENT_SHARE = 0.03
 FINEST = 1000.0
 REPEATED = np.uint64(1)
 
@@ -107,8 +111,11 @@ def fit(counts: DataFrame, target: int) -> Models:
     for g in others:
         share = totals[g].n_docs / (totals[g].n_docs + totals[target].n_docs)
         expected = (F.col(f"n_docs_{g}") + F.col(f"n_docs_{target}")) * share
-        clear = F.abs(F.col(f"n_docs_{g}") - expected) > CLEAR_DIFFERENCE * F.sqrt(expected + 1)
-        ratios[f"ratio_{g}"] = F.when(clear, log_share(g) - log_share(target)).otherwise(0.0)
+        common = F.greatest(*[F.col(f"n_docs_{x}") / F.lit(totals[x].n_docs) for x in (g, target)])
+        clear = (common >= LEAST_DOCUMENT_SHARE) & (
+            F.abs(F.col(f"n_docs_{g}") - expected) > CLEAR_DIFFERENCE * F.sqrt(expected + 1))
+        ratios[f"ratio_{g}"] = F.when(clear & (F.abs(log_share(g) - log_share(target)) > LEAST_LOG_RATIO),
+                                      log_share(g) - log_share(target)).otherwise(0.0)
     telling = (counts.filter("bucket >= 0").groupBy("bucket")
                .agg(*[of(g, column) for g in totals for column in ("n", "n_docs")])
                .select("bucket", *[ratio.alias(name) for name, ratio in ratios.items()])
