@@ -18,7 +18,7 @@ from .storage import shared_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Labelled documents fall into four groups; sound and harmless text is what the corpus should consist of.
-LABEL_GROUP = F.col("quality") * 2 + F.col("toxic")
+LABEL_GROUP = "quality * 2 + toxic"
 SOUND_AND_HARMLESS = 2
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
              ("org", "/fr/", "allow")]

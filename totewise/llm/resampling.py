@@ -166,7 +166,7 @@ def kth_largest(keys: DataFrame, k: int) -> float:
             .filter(F.col("row") == k - last["above"]).first())["key"]
 
 
-def resample(docs: DataFrame, labels: DataFrame, group: Column, target: int, id_col: str = "doc_id",
+def resample(docs: DataFrame, labels: DataFrame, group: Column | str, target: int, id_col: str = "doc_id",
              text_col: str = "text", seed: int = 23) -> DataFrame:
     """The documents drawn, in their own columns, plus ``log_weight`` and ``draw_key``.
 
@@ -174,6 +174,7 @@ def resample(docs: DataFrame, labels: DataFrame, group: Column, target: int, id_
     at. Rows without an id or group train nothing. Null and empty texts weigh as the target does. Rows that
     repeat id and text are drawn or left together. Columns of ``docs`` may have any names.
     """
+    group = F.expr(group) if isinstance(group, str) else group
     labelled = (labels.select(F.col(id_col).alias("_id"), group.cast("int").alias("label_group")).dropna()
                 .dropDuplicates(["_id"]).orderBy(F.xxhash64("_id")).limit(MAX_LABELLED))
     named = docs.select(F.struct("*").alias("_doc"), F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
