@@ -2,8 +2,10 @@
 
 import datetime as dt
 
-from totewise.operators import reports
-from totewise.plans import jobs
+import pytest
+
+from totewise.operators import master, reports
+from totewise.plans import fulfilment, jobs, receipts
 
 
 def _plan(df) -> str:
@@ -36,3 +38,47 @@ def test_day_partitioned_archive_is_pruned(spark, tmp_path):
     plan = _plan(recent)
     assert "PartitionFilters: [isnotnull(work_date" in plan
     assert recent.count() == len([r for r in rows if r[1] > dt.date(2025, 9, 29)])
+
+
+@pytest.fixture
+def eager_splitting(spark):
+    """Joins are not broadcast, and small partitions already count as skewed."""
+    conf = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}
+    old = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in old.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def _splits_hot_keys(df) -> bool:
+    df.collect()
+    return "skew=true" in _plan(df)
+
+
+def test_lines_of_a_hot_product_are_split(spark, data_root, eager_splitting):
+    # Only rows from several tasks can be split, and the table is one file.
+    inp = fulfilment.load_inputs(spark, f"{data_root}/sf0.01")
+    inp.feed = inp.feed.repartition(8)
+    assert _splits_hot_keys(fulfilment.allocations(inp, carry=[]))
+    assert _splits_hot_keys(master.enrich_from_master(fulfilment.cleaned_lines(inp), inp.products))
+
+
+def test_planned_lines_of_a_hot_receipt_key_are_split(spark, eager_splitting):
+    day = dt.date(2025, 10, 5)
+    # Planned lines and receipts are made up for the test: one key holds nearly all lines.
+    planned = spark.range(20000).repartition(8).selectExpr(
+        "id AS line_id", "DATE'2025-10-05' AS work_date", "IF(id % 50 = 0, CAST(id AS string), 'A') AS product_code",
+        "'01' AS batch_no", "'123' AS store_id", "5 AS pick_qty", "'' AS size_note")
+    received = spark.createDataFrame(
+        [(day, p, "01", "123", dt.datetime(2025, 10, 5), 1, 0, 7, True) for p in ("A", "50", "100")],
+        "receipt_date date, product_code string, batch_no string, store_id string, received_at timestamp_ntz, "
+        "payload_id long, position int, received_qty int, qty_ok boolean")
+    synced = receipts.sync_receipts(planned, received)
+    assert _splits_hot_keys(synced)
+    changed = {r.line_id: r.pick_qty for r in synced.filter("pick_qty != 5").collect()}
+    assert changed == {1: 7, 2: 0, 3: 0, 50: 7, 100: 7}

@@ -1,11 +1,11 @@
 """The operational runs write every output, keep their laws, and give the same tables when rerun."""
 
+import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
+from totewise.operators import picklist
+from totewise.plans import catalog, jobs
 from totewise.plans import fulfilment as ful
-from totewise.plans import jobs
 from totewise.plans import receipts as sync
 
 
@@ -13,6 +13,11 @@ def _rows(df, cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
+def _folders(spark, out):
+    """All rows of every output folder, as text."""
+    return {name: sorted(map(str, spark.read.parquet(path).collect())) for name, path in vars(out).items()}
+
+
 def test_split_totes_run_writes_all_outputs_and_reruns_the_same(spark, sf_small, tmp_path):
     out = ful.SplitOutputs(*(str(tmp_path / n) for n in
                              ("pick_list", "rejected", "products", "slots", "totals", "oversize")))
@@ -28,8 +33,10 @@ def test_split_totes_run_writes_all_outputs_and_reruns_the_same(spark, sf_small,
     first = _rows(written, keys)
     expected = jobs.split_totes(spark, sf_small).withColumnRenamed("qty", "pick_qty")
     assert first == _rows(expected, keys)
-    ful.run_split_totes(spark, inp, out)
-    assert _rows(spark.read.parquet(out.pick_list), keys) == first
+    before = _folders(spark, out)
+    assert before["products"]
+    ful.run_split_totes(spark, ful.load_inputs(spark, sf_small), out)
+    assert _folders(spark, out) == before
     reasons = {r.reason for r in spark.read.parquet(out.rejected).select("reason").distinct().collect()}
     assert "header" in reasons
 
@@ -39,6 +46,32 @@ def test_sync_run_writes_all_outputs_and_reruns_the_same(spark, sf_small, tmp_pa
     first = _rows(sync.run_sync_receipts(spark, sf_small, out), sync.SYNC_COLUMNS)
     assert os.path.isdir(out.receipts) and os.path.isdir(out.unparsable)
     assert first == _rows(jobs.sync_receipts(spark, sf_small), sync.SYNC_COLUMNS)
-    again = _rows(sync.run_sync_receipts(spark, sf_small, out), sync.SYNC_COLUMNS)
-    assert again == first
-    assert spark.read.parquet(out.receipts).filter(F.col("qty_ok").isNull()).count() == 0
+    shredded = jobs.shred_receipts(spark, sf_small)
+    assert _texts(spark.read.parquet(out.receipts).select(shredded.columns)) == _texts(shredded)
+    before = _folders(spark, out)
+    sync.run_sync_receipts(spark, sf_small, out)
+    assert _folders(spark, out) == before
+
+
+def _texts(df):
+    return sorted(map(str, df.collect()))
+
+
+def test_catalog_run_writes_catalog_and_rejects_and_reruns_the_same(spark, sf_small, tmp_path):
+    out = catalog.CatalogOutputs(str(tmp_path / "catalog"), str(tmp_path / "rejected"))
+    now = dt.datetime(2025, 10, 6, 12)
+    written = _texts(catalog.run_add_catalog(spark, sf_small, out, now))
+    assert written == _texts(jobs.add_catalog_entries(spark, sf_small, now))
+    checked = jobs.validate_catalog_rows(spark, sf_small).filter("status != 'valid'")
+    assert _rows(spark.read.parquet(out.rejected), ["request_id", "status"]) == _rows(checked, ["request_id", "status"])
+    before = _folders(spark, out)
+    catalog.run_add_catalog(spark, sf_small, out, now)
+    assert _folders(spark, out) == before
+
+
+def test_control_totals_show_a_row_lost_between_stages(spark):
+    lines = spark.createDataFrame([("packable", 5, 5)], "status string, qty int, pick_qty int")
+    packed = spark.createDataFrame([(3, "A"), (2, "B")], "units int, tote_code string")
+    listed = spark.createDataFrame([(3,)], "pick_qty int")
+    totals = {r.stage: int(r.qty) for r in picklist.control_totals(lines, packed, packed, listed).collect()}
+    assert totals == {"cleaned": 5, "packable": 5, "packed": 5, "labelled": 5, "pick_list": 3}

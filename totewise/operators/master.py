@@ -1,9 +1,10 @@
 """Master-data maintenance and enrichment of cleaned lines.
 
 The masters (products, slots, pick locations) are fixed-size tables keyed by
-product or slot. Each is reduced to one row per trailing-blank-free key before
-it meets the lines, so joins never multiply lines, and adaptive execution can
-broadcast them from their measured size.
+product or slot. Each is reduced to one row per trailing-blank-free key and
+stored before it meets the lines, so joins never multiply lines, and adaptive
+execution can broadcast a small lookup or split the lines of a much-picked
+product over several tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql.types import DecimalType
 
 from totewise.config import ToteProfile, tote_profile
 from totewise.functions import integer_text, rtrim_blanks
+from totewise.session import stored
 
 PRODUCT_FIELDS = ["weight_g", "width", "length", "height", "barcode", "category",
                   "qty_small", "qty_large", "default_bin", "product_name"]
@@ -86,17 +88,20 @@ def assign_slot_products(slots: DataFrame, data_rows: DataFrame) -> DataFrame:
         "aisle")
 
 
-def enrich_from_master(lines: DataFrame, products: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
+def enrich_from_master(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Overwrite weight, dimensions, barcode and category from the product master.
 
     Matched lines take the master's values even when NULL; unmatched lines keep
     the feed's weight and dimensions. The feed's own dimensions stay in
     ``feed_width``/``feed_length``/``feed_height`` and ``matched`` records the
-    lookup, so later steps can backfill or report. ``lookup`` may pass a
-    prebuilt ``product_lookup`` result.
+    lookup, so later steps can backfill or report.
     """
-    lookup = lookup if lookup is not None else product_lookup(products)
-    joined = lines.join(lookup, lines["product_code"] == lookup["_pcode"], "left")
+    lookup = stored(product_lookup(products), "products")
+    return with_master_values(lines.join(lookup, lines["product_code"] == lookup["_pcode"], "left"))
+
+
+def with_master_values(joined: DataFrame) -> DataFrame:
+    """The columns of ``enrich_from_master`` for lines already joined to ``product_lookup`` rows."""
     matched = F.col("_pcode").isNotNull()
 
     def pick(master: str, feed: Column | None) -> Column:
@@ -131,14 +136,14 @@ def location_lookup(pick_locations: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_locations")))
 
 
-def attach_pick_location(lines: DataFrame, pick_locations: DataFrame,
-                         lookup: DataFrame | None = None) -> DataFrame:
-    """Add walk position ``loc`` and ``zone``; defaults '1' and 999 without a location.
+def attach_pick_location(lines: DataFrame, pick_locations: DataFrame) -> DataFrame:
+    """Add walk position ``loc`` and ``zone``; defaults '1' and 999 without a location."""
+    lookup = stored(location_lookup(pick_locations), "locations")
+    return with_walk_position(lines.join(lookup, lines["product_code"] == lookup["_lcode"], "left"))
 
-    ``lookup`` may pass a prebuilt ``location_lookup`` result.
-    """
-    lookup = lookup if lookup is not None else location_lookup(pick_locations)
-    joined = lines.join(lookup, lines["product_code"] == lookup["_lcode"], "left")
+
+def with_walk_position(joined: DataFrame) -> DataFrame:
+    """The columns of ``attach_pick_location`` for lines already joined to ``location_lookup`` rows."""
     return (joined
             .withColumn("loc", F.coalesce(F.col("_best._loc"), F.lit("1")))
             .withColumn("zone", F.coalesce(F.col("_best.zone"), F.lit(999)))
@@ -146,6 +151,24 @@ def attach_pick_location(lines: DataFrame, pick_locations: DataFrame,
             .drop("_lcode", "_best"))
 
 
+def item_lookup(products: DataFrame, pick_locations: DataFrame) -> DataFrame:
+    """One stored row per product code (``_item``) with its master values and its walk position.
+
+    A chain of two joins on the product code would share one shuffle, which keeps adaptive execution from
+    splitting a hot product; one join on this table does not.
+    """
+    master, location = product_lookup(products), location_lookup(pick_locations)
+    both = (master.join(location, master["_pcode"] == location["_lcode"], "full")
+            .withColumn("_item", F.coalesce("_pcode", "_lcode")).filter(F.col("_item").isNotNull()))
+    return stored(both, "items")
+
+
+def attach_item(lines: DataFrame, items: DataFrame) -> DataFrame:
+    """``enrich_from_master`` and ``attach_pick_location`` in one join with ``item_lookup`` rows."""
+    joined = lines.join(items, lines["product_code"] == items["_item"], "left").drop("_item")
+    return with_walk_position(with_master_values(joined))
+
+
 def derive_unit_load(lines: DataFrame, profile: str | ToteProfile = "1") -> DataFrame:
     """Add integer unit loads: ``weight_g`` in whole grams and ``volume_e7`` in 1e-7 units.
 

@@ -13,6 +13,7 @@ spreads one busy store over many tasks.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -160,29 +161,23 @@ def backfill_pick_list(pick_list: DataFrame, stores: DataFrame) -> DataFrame:
             .drop("_sid", "_sname"))
 
 
-def control_totals(lines: DataFrame, pick_list: DataFrame) -> DataFrame:
+def control_totals(lines: DataFrame, packed: DataFrame, labelled: DataFrame, listed: DataFrame) -> DataFrame:
     """Units at each stage of tote splitting; an empty stage gives 0.
 
-    ``lines`` are annotated lines with ``eligible`` and ``status``; the three
-    later stages are summed from the pick list in one pass, since packed,
-    labelled and listed rows are the same allocation rows.
+    ``lines`` are eligible lines with ``status``. Every stage is summed from its
+    own rows, so a loss between two stages shows as a difference.
     """
     dec = "decimal(38,2)"
-    zero = F.lit(0).cast(dec)
-    early = lines.agg(
-        F.coalesce(F.sum(F.when(F.col("eligible"), F.col("pick_qty"))).cast(dec), zero).alias("cleaned"),
-        F.coalesce(F.sum(F.when(F.col("status") == "packable", F.col("qty"))).cast(dec), zero)
-        .alias("packable"))
-    late = pick_list.agg(
-        F.coalesce(F.sum("pick_qty").cast(dec), zero).alias("packed"),
-        F.coalesce(F.sum(F.when(F.col("tote_code").isNotNull(), F.col("pick_qty"))).cast(dec), zero)
-        .alias("labelled"),
-        F.coalesce(F.sum("pick_qty").cast(dec), zero).alias("pick_list"))
-    stages = ["cleaned", "packable", "packed", "labelled", "pick_list"]
-    both = early.unionByName(late, allowMissingColumns=True).agg(
-        *[F.coalesce(F.sum(s), zero).cast(dec).alias(s) for s in stages])
-    stack = ", ".join(f"'{s}', {s}" for s in stages)
-    return both.selectExpr(f"stack({len(stages)}, {stack}) as (stage, qty)")
+    totals = {
+        "cleaned": (lines, F.col("pick_qty")),
+        "packable": (lines, F.when(F.col("status") == "packable", F.col("qty"))),
+        "packed": (packed, F.col("units")),
+        "labelled": (labelled, F.when(F.col("tote_code").isNotNull(), F.col("units"))),
+        "pick_list": (listed, F.col("pick_qty")),
+    }
+    sums = [rows.agg(F.coalesce(F.sum(units).cast(dec), F.lit(0).cast(dec)).alias("qty"))
+            .select(F.lit(stage).alias("stage"), "qty") for stage, (rows, units) in totals.items()]
+    return reduce(DataFrame.unionByName, sums)
 
 
 def daily_tote_needs(allocations: DataFrame) -> DataFrame:

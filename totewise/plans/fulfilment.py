@@ -2,9 +2,9 @@
 
 Physical plan, in order:
 
-1. one scan of the feed, typed row by row, joined to the on-shelf store set,
-   the product lookup and the location lookup (fixed masters, broadcast by
-   adaptive execution from their measured size);
+1. one scan of the feed, typed row by row, joined to the on-shelf store set and
+   to one stored lookup per product code (broadcast by adaptive execution from
+   its measured size, else a join whose hot products are split);
 2. one hash shuffle by packing group (work date, store, category), a sort into
    packing order and the streaming packer;
 3. one hash shuffle by (month-day, store, category) for labels, running
@@ -17,6 +17,7 @@ same typed feed. ``run_split_totes`` writes every output of the job.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from totewise.config import ToteProfile, tote_profile
 from totewise.operators import feed as feed_ops
 from totewise.operators import master, packing, picklist
+from totewise.session import stored
 from totewise.sources import writers
 from totewise.sources.tables import read_pick_feed, read_table, table_path
 
@@ -44,6 +46,11 @@ class FulfilmentInputs:
     slots: DataFrame
     pick_locations: DataFrame
 
+    @cached_property
+    def items(self) -> DataFrame:
+        """Master values and walk position per product code, built once per run."""
+        return master.item_lookup(self.products, self.pick_locations)
+
 
 def load_inputs(spark: SparkSession, data_dir: str, validate_feed: bool = True) -> FulfilmentInputs:
     """Read the feed (schema-checked) and the master tables from one folder."""
@@ -61,36 +68,9 @@ def cleaned_lines(inp: FulfilmentInputs) -> DataFrame:
     return feed_ops.clean_feed(inp.feed, inp.routes)
 
 
-@dataclass
-class MasterLookups:
-    """The masters reduced to one row per key, ready to join: on-shelf stores, products, locations."""
-
-    shelf: DataFrame
-    products: DataFrame
-    locations: DataFrame
-
-    @classmethod
-    def of(cls, inp: FulfilmentInputs) -> MasterLookups:
-        return cls(feed_ops.on_shelf_stores(inp.routes), master.product_lookup(inp.products),
-                   master.location_lookup(inp.pick_locations))
-
-    def persist(self) -> MasterLookups:
-        for df in (self.shelf, self.products, self.locations):
-            df.persist()
-        return self
-
-    def unpersist(self) -> None:
-        for df in (self.shelf, self.products, self.locations):
-            df.unpersist()
-
-
-def enrich(lines: DataFrame, inp: FulfilmentInputs, profile: str | ToteProfile = "1",
-           lookups: MasterLookups | None = None) -> DataFrame:
+def enrich(lines: DataFrame, inp: FulfilmentInputs, profile: str | ToteProfile = "1") -> DataFrame:
     """Master values, walk position, unit loads and the packable status of each line."""
-    enriched = master.enrich_from_master(lines, inp.products, lookups.products if lookups else None)
-    located = master.attach_pick_location(enriched, inp.pick_locations,
-                                          lookups.locations if lookups else None)
-    loaded = master.derive_unit_load(located, profile)
+    loaded = master.derive_unit_load(master.attach_item(lines, inp.items), profile)
     return master.split_packable_lines(loaded)
 
 
@@ -136,14 +116,6 @@ def pick_rows(allocs: DataFrame) -> DataFrame:
             .drop("_mmdd"))
 
 
-def pick_list(inp: FulfilmentInputs, profile: str | ToteProfile = "1",
-              allocs: DataFrame | None = None) -> DataFrame:
-    """The backfilled pick list: one row per (line, tote) with codes, label and number in tote."""
-    allocs = allocs if allocs is not None else allocations(inp, profile)
-    stores = feed_ops.store_directory(cleaned_lines(inp))
-    return picklist.backfill_pick_list(pick_rows(allocs), stores)
-
-
 def split_rows(listed: DataFrame) -> DataFrame:
     """The result columns of tote splitting from pick-list rows."""
     return listed.select(*[F.col("pick_qty").alias("qty") if c == "qty" else c for c in SPLIT_COLUMNS])
@@ -195,19 +167,12 @@ def rejected_lines_by_reason(rejected: DataFrame) -> DataFrame:
                  F.sum("pick_qty").cast("decimal(28,2)").alias("units")))
 
 
-def stage_totals(inp: FulfilmentInputs, profile: str | ToteProfile = "1",
-                 listed: DataFrame | None = None) -> DataFrame:
-    """Units after cleaning, after the packable check, packed, labelled and listed.
-
-    Labelled and listed rows are the coded allocation rows (one pick-list row
-    each), so without a pick list at hand they are summed from the coded
-    allocations, which carry no line attributes through packing.
-    """
+def stage_totals(inp: FulfilmentInputs, profile: str | ToteProfile = "1") -> DataFrame:
+    """Units after cleaning, after the packable check, packed, labelled and listed, each summed from its own rows."""
     lines = enrich(feed_ops.annotate_feed(inp.feed, inp.routes), inp, profile)
-    if listed is None:
-        coded = picklist.build_tote_code(allocations(inp, profile, carry=[]))
-        listed = coded.select(F.col("units").alias("pick_qty"), "tote_code")
-    return picklist.control_totals(lines.filter("eligible"), listed)
+    packed = stored(allocations(inp, profile), "allocations")
+    coded = picklist.build_tote_code(packed)
+    return picklist.control_totals(lines.filter("eligible"), packed, coded, picklist.build_pick_list(coded))
 
 
 @dataclass
@@ -226,22 +191,25 @@ def run_split_totes(spark: SparkSession, inp: FulfilmentInputs, out: SplitOutput
                     profile: str | ToteProfile = "1") -> DataFrame:
     """Run tote splitting and write all of its outputs; returns the pick list as written.
 
-    The pick list is checkpointed to the shared checkpoint folder once and
-    then feeds the pick-list write (only the days it covers are replaced) and
-    the control totals, so packing runs once. New products are appended to the
-    product master; the slot table is rewritten from a checkpointed copy, so the
-    write never reads the folder it replaces.
+    The feed is typed and joined to the masters once; that table and the packed
+    allocations are stored, and every output is derived from them. Of the pick
+    list only the days it covers are replaced. Products that the master and
+    ``out.products`` both lack are added there. A rerun gives the same folders.
     """
     p = tote_profile(profile)
-    lines = cleaned_lines(inp)
-    listed = pick_list(inp, p).checkpoint(eager=True)
+    checked = stored(enrich(feed_ops.annotate_feed(inp.feed, inp.routes), inp, p), "lines")
+    eligible = checked.filter("eligible")
+    packable = eligible.filter(F.col("status") == "packable")
+    packed = stored(packing.pack_totes(packable, p), "allocations")
+    listed = stored(picklist.backfill_pick_list(pick_rows(packed), feed_ops.store_directory(eligible)), "pick-list")
     writers.replace_partitions(listed.drop("matched", "master_bin", "master_name", "weight_g",
                                            "master_width", "master_length", "master_height"),
                                out.pick_list, ["work_date"])
-    writers.replace_table(rejected_lines(inp, p), out.rejected)
-    writers.append_rows(master.new_products(inp.products, lines), out.products)
-    new_slots = master.assign_slot_products(inp.slots, feed_ops.drop_header_rows(inp.feed)).checkpoint(eager=True)
-    writers.replace_table(new_slots, out.slots)
-    writers.replace_table(stage_totals(inp, p, listed), out.control_totals)
-    writers.replace_table(packing.oversize_units(packable_lines(inp, p), p), out.oversize)
+    writers.replace_table(reasons_of(checked), out.rejected)
+    writers.append_new_rows(master.new_products(inp.products, eligible), out.products, "product_code")
+    slots = stored(master.assign_slot_products(inp.slots, feed_ops.drop_header_rows(inp.feed)), "slots")
+    writers.replace_table(slots, out.slots)
+    totals = picklist.control_totals(eligible, packed, picklist.build_tote_code(packed), listed)
+    writers.replace_table(totals, out.control_totals)
+    writers.replace_table(packing.oversize_units(packable, p), out.oversize)
     return listed

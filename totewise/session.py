@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins and
 # partition counts at runtime from real sizes, and skewed join partitions are
@@ -54,9 +55,21 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     return current
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder path under the shared checkpoint folder for one run's outputs."""
+def shared_path(spark: SparkSession, name: str) -> str:
+    """A fresh path below ``spark.checkpoint.dir``; a temporary folder is set only if that is unset."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for job outputs")
-    return f"{root.rstrip('/')}/totewise/{name}-{uuid.uuid4().hex[:12]}"
+        root = tempfile.mkdtemp(prefix="totewise-")
+        ensure_checkpoint_dir(spark, root)
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once below the shared checkpoint folder and return it as read back.
+
+    The result is computed once however often it is used, survives lost executors, and joins on it come straight
+    from a shuffle, so that adaptive execution can split hot keys.
+    """
+    path = shared_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

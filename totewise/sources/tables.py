@@ -2,19 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import (
-    DateType,
-    DecimalType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import StructType
 
 from totewise import schemas
 
@@ -32,74 +24,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def _arrow_type_names(dtype) -> set[str]:
-    if isinstance(dtype, StringType):
-        return {"string", "large_string"}
-    if isinstance(dtype, LongType):
-        return {"int64"}
-    if isinstance(dtype, IntegerType):
-        return {"int32"}
-    if isinstance(dtype, DateType):
-        return {"date32[day]"}
-    if isinstance(dtype, TimestampNTZType):
-        return {"timestamp[us]", "timestamp[ns]", "timestamp[ms]"}
-    if isinstance(dtype, DecimalType):
-        return {f"decimal128({dtype.precision}, {dtype.scale})"}
-    return {dtype.simpleString()}
-
-
-def _footer_problems(expected: dict[str, set[str]]):
-    """Task function comparing each listed file's footer with ``expected`` (a closure, sent by value)."""
-
-    def run(paths: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import pyarrow.parquet as pq
-        from pyarrow import fs as pafs
-
-        for chunk in paths:
-            problems = []
-            for path in chunk["path"]:
-                filesystem, inner = pafs.FileSystem.from_uri(path)
-                found = {f.name: str(f.type) for f in pq.read_schema(inner, filesystem=filesystem)}
-                missing = sorted(set(expected) - set(found))
-                extra = sorted(set(found) - set(expected))
-                wrong = sorted(n for n in expected if n in found and found[n] not in expected[n])
-                if missing or extra or wrong:
-                    problems.append((path, f"missing={missing} extra={extra} wrong_type={wrong}"))
-            yield pd.DataFrame(problems, columns=["path", "problem"])
-
-    return run
-
-
-# Up to this many files the footers are read by the driver; more are read by Spark tasks.
-LOCAL_FOOTER_LIMIT = 64
+# Files whose footers are read at the same time; each read is a small Spark job.
+FOOTERS_AT_ONCE = 16
 
 
 def validate_parquet_files(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Check the footer of every Parquet file under ``path`` against ``schema``.
+    """Check the columns and types of every Parquet file under ``path`` against ``schema``.
 
-    A footer read is one small request per file. A handful of files are checked
-    on the driver; larger landings are checked by Spark tasks in parallel, one
-    partition per 256 files, so the check scales with the number of files.
-    Raises ``SchemaMismatch``.
+    Spark itself reads each file's footer, so the check is the same for every
+    kind of storage. Raises ``SchemaMismatch``, naming all files that differ.
     """
-    files = spark.read.parquet(path).inputFiles()
-    if not files:
-        return
-    expected = {f.name: _arrow_type_names(f.dataType) for f in schema.fields}
-    check = _footer_problems(expected)
-    if not _arrow_can_open(files[0]):
-        _check_merged_schema(spark, path, schema)
-        return
-    if len(files) <= LOCAL_FOOTER_LIMIT:
-        found = pd.concat(list(check(iter([pd.DataFrame({"path": files})]))))
-        bad = list(found.itertuples(index=False))
-    else:
-        slices = max(1, len(files) // 256)
-        listing = spark.createDataFrame([(p,) for p in files], "path string").repartition(slices)
-        bad = listing.mapInPandas(check, "path string, problem string").collect()
+    wanted = {f.name: f.dataType for f in schema.fields}
+
+    def problem(file: str) -> str | None:
+        found = {f.name: f.dataType for f in spark.read.parquet(unquote(file)).schema.fields}
+        missing, extra = sorted(set(wanted) - set(found)), sorted(set(found) - set(wanted))
+        wrong = sorted(n for n in wanted if n in found and found[n] != wanted[n])
+        return f"{file}: missing={missing} extra={extra} wrong_type={wrong}" if missing or extra or wrong else None
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        bad = [found for found in pool.map(problem, spark.read.schema(schema).parquet(path).inputFiles()) if found]
     if bad:
-        detail = "; ".join(f"{r.path}: {r.problem}" for r in bad[:10])
-        raise SchemaMismatch(f"{len(bad)} landed file(s) differ from the declared schema: {detail}")
+        raise SchemaMismatch(f"{len(bad)} landed file(s) differ from the declared schema: {'; '.join(bad)}")
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -118,29 +64,6 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(target) if partitions < target else df
 
 
-def _arrow_can_open(uri: str) -> bool:
-    from pyarrow import fs as pafs
-
-    try:
-        pafs.FileSystem.from_uri(uri)
-    except (ValueError, OSError, ImportError):
-        return False
-    return True
-
-
-def _check_merged_schema(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Schema check through Spark for storage the Arrow file systems cannot open.
-
-    Spark reads every footer in parallel and merges them; conflicting types
-    fail the merge, and extra or missing columns show in the merged schema.
-    """
-    merged = spark.read.option("mergeSchema", "true").parquet(path).schema
-    found = {f.name: f.dataType for f in merged.fields}
-    wanted = {f.name: f.dataType for f in schema.fields}
-    if set(found) != set(wanted) or any(found[n] != wanted[n] for n in wanted):
-        raise SchemaMismatch(f"landed files differ from the declared schema: {merged.simpleString()}")
-
-
 def read_pick_feed(spark: SparkSession, path: str, fmt: str = "parquet",
                    validate: bool = True, spread_scan: bool = False) -> DataFrame:
     """Scan the landed pick feed: line id, 17 positional text columns, file and landing time.
