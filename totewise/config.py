@@ -27,10 +27,6 @@ LARGE_TOTE_MODES = ("CDC KK", "CDC NR")
 # Route number prefixes whose totes are always large.
 LARGE_TOTE_ROUTE_PREFIXES = ("7", "9", "17")
 
-# Tote type labels: English names and the Thai labels printed on tote reports.
-TOTE_TYPES = ("small", "large", "outside")
-PRINTED_TOTE_LABELS = {"small": "ลังเล็ก", "large": "ลังใหญ่", "outside": "สินค้านอกลัง"}
-
 # Store type whose stores do not receive products coded 18.
 ON_SHELF_TYPE = "ON SHELF"
 
