@@ -122,12 +122,10 @@ def shared_keys(classes: DataFrame) -> DataFrame:
     return keys.join(stored(several, "several"), "key")
 
 
-def apart_rows(keys: DataFrame, links: DataFrame | None = None) -> DataFrame:
+def apart_rows(keys: DataFrame, components: DataFrame) -> DataFrame:
     """Members of keys that more than one component shares, with the key's largest component (``main``) and a member
     picked from the key by hash (``pick``: its id and component)."""
-    rows = keys.select("key", "place", "member")
-    rows = (rows.withColumn("component", F.col("member")) if links is None
-            else stored(with_component(rows, connected(links), "member", "component"), "rows"))
+    rows = stored(keys.select("key", "place", "member").join(components, "member"), "rows")
     own = F.struct("member", "component")
     counts = rows.groupBy("key", "component").agg(
         F.count("*").alias("n"), F.min(F.struct(F.xxhash64("member"), own.alias("own"))).alias("pick"))
@@ -217,40 +215,30 @@ def confirmed(pairs_: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(sizes > 0).select("a", "b", "_a", "_b").mapInArrow(run, "a long, b long"))
 
 
-def connected(links: DataFrame) -> DataFrame:
-    """(member, component): the smallest member reachable over ``links`` (a, b), for all members that have one.
+def merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``components`` (member, component) with those joined that ``links`` (a, b) between members connect.
 
-    Alternates two steps until nothing changes: point all larger neighbours of a member at its smallest neighbour,
-    then all smaller ones. Every step is a join of stored tables, and takes a number of turns that grows with the
-    logarithm of the longest chain.
+    In every turn each component takes the name of that one among itself and its neighbours whose hash is smallest, and
+    links between equal names go. The hashes have nothing to do with the links, so that chains shrink as fast as stars do.
     """
-    links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .filter("a != b").distinct(), "links")
-    while True:
-        both = links.select("a", "b").union(links.select("b", "a"))
-        least = stored(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "least")
-        large = stored(both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                       .filter("a != b"), "large")
-        least = stored(large.groupBy("a").agg(F.min("b").alias("m")), "least")
-        small = large.join(least, "a")
-        after = stored(small.select(F.col("b").alias("a"), F.col("m").alias("b"))
-                       .union(small.select("a", F.col("m").alias("b"))).filter("a != b").distinct(), "links")
-        if same_rows(links, after):
-            return after.groupBy(F.col("a").alias("member")).agg(F.min("b").alias("component"))
-        links = after
-
-
-def same_rows(one: DataFrame, other: DataFrame) -> bool:
-    """Whether two tables of distinct links are equal, by their number and the sum of their hashes."""
-    digest = [F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))]
-    return one.agg(*digest).first() == other.agg(*digest).first()
-
-
-def with_component(rows: DataFrame, components: DataFrame, member: str, name: str) -> DataFrame:
-    """Add the component of ``member``: itself if it has no link."""
-    found = components.select(F.col("member").alias(member), F.col("component").alias("_found"))
-    return (rows.join(found, member, "left")
-            .withColumn(name, F.coalesce("_found", member)).drop("_found"))
+    order = lambda name: F.struct(F.xxhash64(name).alias("at"), F.col(name).alias("name"))
+    links = stored(renamed(links, components), "links")
+    while not links.isEmpty():
+        first = (links.union(links.select("b", "a")).groupBy("a").agg(F.min(order("b")).alias("first"))
+                 .select(F.col("a").alias("member"), F.least("first", order("a"))["name"].alias("component")))
+        first = stored(first, "names")
+        new = first.select(F.col("member").alias("component"), F.col("component").alias("_new"))
+        components = (components.join(new, "component", "left")
+                      .select("member", F.coalesce("_new", "component").alias("component")))
+        links = stored(renamed(links, first), "links")
+    return stored(components, "components")
+
+
+def renamed(links: DataFrame, names: DataFrame) -> DataFrame:
+    """Distinct links (a, b) between the components that ``names`` (member, component) gives their ends."""
+    ends = (links.join(names.select(F.col("member").alias("a"), F.col("component").alias("_a")), "a")
+            .join(names.select(F.col("member").alias("b"), F.col("component").alias("_b")), "b"))
+    return (ends.filter("_a != _b").select(F.greatest("_a", "_b").alias("a"), F.least("_a", "_b").alias("b")).distinct())
 
 
 def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
@@ -270,13 +258,18 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     candidates = stored(keys.select("member").distinct(), "candidates")
     sets = stored(full_sets(docs.join(candidates, docs[id_col] == candidates["member"], "left_semi"),
                             id_col, text_col, shingle_words), "sets")
-    links = stored(confirmed(one_try_each(apart_rows(keys)), sets, percent), "links")
+    # Keys that one component has to itself need no further look.
+    components = candidates.select("member", F.col("member").alias("component"))
+    apart = apart_rows(keys, components)
+    components = merged(components, confirmed(one_try_each(apart), sets, percent))
     for closest in (True, False):
-        more = all_tries(apart_rows(keys, links), sets, closest)
-        links = stored(links.union(confirmed(more, sets, percent)), "links")
+        apart = apart_rows(apart, components)
+        components = merged(components, confirmed(all_tries(apart, sets, closest), sets, percent))
 
-    whole = with_component(classes.select("digest", "member"), connected(links), "member", "component_id")
-    whole = stored(whole.select("digest", "component_id"), "components")
+    smallest = stored(components.groupBy("component").agg(F.min("member").alias("component_id")), "smallest")
+    whole = (classes.select("digest", "member").join(components, "member", "left").join(smallest, "component", "left")
+             .select("digest", F.coalesce("component_id", "member").alias("component_id")))
+    whole = stored(whole, "components")
     linked = F.coalesce(F.when(F.col("n_shingles") > 0, F.col("component_id")), F.col("doc_id"))
     return (documents.select("doc_id", "n_shingles", "digest").join(whole, "digest", "left")
             .select("doc_id", "n_shingles", linked.alias("component_id"))
