@@ -6,15 +6,15 @@ more or less often than its parent state (the same words without the first) pred
 test; all others follow at the parent's probability, scaled so that the whole sums to one. A text's score adds
 up the log probability of each word in the longest state that ends before it.
 
-Word counts cover the whole training text, and stay distributed. The most frequent words and the tree, both of bounded size
-because every entry must have a minimal share of the text, are copied to the executors. Rarer words are
-looked up by a join.
+Word counts and the tree cover the whole training text and are stored tables that grow with it. Copies of the most frequent
+words, and of the states that end in them, are held by the executors up to a fixed size. All others are looked up
+by a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +26,13 @@ from .hashing import LOWER_CASED, Texts, in_parts, mixed, spans
 from .storage import stored
 
 END = np.uint64(0x5851F42D4C957F2D)
+# So many words, and so many states and entries of the tree, are held by every executor; the rest is joined.
 MOST_FREQUENT = 1_000_000
+MOST_HELD = 4_000_000
 MAX_DEPTH = 3
-# Smallest shares of all tokens for a state's words, and for them together with a following word.
-STATE_SHARE, ENTRY_SHARE = 2e-5, 2e-6
+# Fewest occurrences of a state's words, and of them together with a following word.
 LEAST_STATE, LEAST_ENTRY = 32, 8
+MARKS = 1 << 27
 DIVERGENCE = 20.0
 PRIOR = 5.0
 
@@ -58,25 +60,49 @@ class Sorted:
 
 @dataclass
 class Tree:
-    """Counts of frequent words, and per depth the states' scaling and the entries' gain, in log10 over the root."""
+    """Stored tables: counts (word, n), states (context, last, scale) and entries (key, context, word, last, gain).
 
-    words: Sorted
+    ``last`` is the last word of a context, and ``key`` stands for context and word. Scale and gain are in log10 over the root.
+    """
+
+    counts: DataFrame
     total: int
     distinct: int
-    states: list[Sorted] = field(default_factory=list)
-    entries: list[Sorted] = field(default_factory=list)
+    states: DataFrame
+    entries: DataFrame
+
+    @property
+    def floor(self) -> float:
+        return self.total + 0.5 * (self.distinct + 1)
 
-    def root(self, counts: np.ndarray) -> np.ndarray:
-        return np.log10((counts + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
 
-    def gain(self, tokens: np.ndarray, contexts: list[np.ndarray]) -> np.ndarray:
-        """By how much the longest state's log10 probability of each token exceeds the root's."""
+@dataclass
+class Held:
+    """The part of a tree that executors hold: words with at least ``least_word`` occurrences, and all states and entries whose
+    context ends in a word with at least ``least_last``."""
+
+    words: Sorted
+    least_word: int
+    least_last: int
+    states: Sorted
+    entries: Sorted
+    floor: float
+
+    def root(self, counts: np.ndarray) -> np.ndarray:
+        return np.log10((counts + 0.5) / self.floor)
+
+    def gain(self, tokens: np.ndarray, contexts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """By how much the longest state's log10 probability of each token exceeds the root's, and which tokens
+        follow a word whose states are not held; these gain 0."""
+        there, n = self.words.find(contexts[0])
+        n = np.where(there, n, self.least_word - 1)
+        elsewhere = (contexts[0] != 0) & (n >= LEAST_STATE) & ~(there & (n >= self.least_last))
         gain = np.zeros(len(tokens))
-        for states, entries, context in zip(self.states, self.entries, contexts):
-            known, scale = states.find(context)
-            listed, value = entries.find(extended(context, tokens))
-            gain = np.where(known & listed, value, gain + scale)
-        return gain
+        for context in contexts:
+            scale = self.states.find(context)[1]
+            listed, value = self.entries.find(extended(context, tokens))
+            gain = np.where(listed, value, gain + scale)
+        return np.where(elsewhere, 0, gain), elsewhere
 
 
 def extended(context: np.ndarray, token: np.ndarray) -> np.ndarray:
@@ -114,79 +140,130 @@ def count_words(training: DataFrame) -> DataFrame:
     return training.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def frequent(counts: DataFrame, most: int) -> Sorted:
-    """The words above the lowest count (a power of two) that at most ``most`` words reach."""
-    least = 1
-    while counts.filter(F.col("n") >= least).count() > most:
-        least *= 2
-    rows = counts.filter(F.col("n") >= least).toArrow()
-    return Sorted.of(rows["word"].to_numpy().view(np.uint64), rows["n"].to_numpy().astype(np.float64))
+def marks(keys: DataFrame) -> np.ndarray:
+    """A bit for each of the hashes in the only column of ``keys``; other hashes may share it."""
+    rows = (keys.toDF("key").selectExpr(f"key & {MARKS - 1} AS bit")
+            .groupBy(F.expr("shiftright(bit, 6)").alias("slot"))
+            .agg(F.expr("bit_or(shiftleft(1L, CAST(bit & 63 AS INT)))").alias("bits")).toArrow())
+    bits = np.zeros(MARKS // 64, np.uint64)
+    bits[rows["slot"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return bits
 
 
-def count_followers(training: DataFrame, tree: Tree, candidates: Sorted, least: float) -> DataFrame:
-    """(context, word, n, gain) for candidate contexts one level below the tree, and words with at least ``least``
-    occurrences; ``gain`` is the tree's so far."""
-    shared, depth = training.sparkSession.sparkContext.broadcast((tree, candidates)), len(tree.states) + 1
+def marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    at = keys & np.uint64(MARKS - 1)
+    return (bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
+
+
+def count_followers(training: DataFrame, depth: int, contexts: DataFrame, shorter: DataFrame) -> DataFrame:
+    """(key, context, word, last, shorter, n) for contexts of ``depth`` words and the words that follow them often enough.
+
+    ``shorter`` is the key without the context's first word. Marks of the given contexts and shorter keys spare counting
+    most of what is rare; what passes them by chance has to be dropped by a join.
+    """
+    shared = training.sparkSession.sparkContext.broadcast((marks(contexts), marks(shorter)))
+    names = ["key", "context", "word", "last", "shorter"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, wanted = shared.value
+        wanted, followed = shared.value
         for batch in batches:
             for _, texts in in_parts(batch):
                 tokens, bounds = tokens_of(texts)
-                contexts = contexts_of(tokens, bounds, depth)
-                use = np.flatnonzero(wanted.find(contexts[-1])[0])
-                use = use[own.words.find(tokens[use])[1] >= least]
-                _, first, n = np.unique(extended(contexts[-1][use], tokens[use]), return_index=True, return_counts=True)
+                before = contexts_of(tokens, bounds, depth)
+                less = extended(before[-2], tokens) if depth > 1 else tokens
+                use = np.flatnonzero((before[-1] != 0) & marked(wanted, before[-1]) & marked(followed, less))
+                key, first, n = np.unique(extended(before[-1][use], tokens[use]), return_index=True, return_counts=True)
                 at = use[first]
-                gain = own.gain(tokens[at], [c[at] for c in contexts[:-1]])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(contexts[-1][at].view(np.int64)), pa.array(tokens[at].view(np.int64)), pa.array(n),
-                     pa.array(gain)], ["context", "word", "n", "gain"])
-
-    return (training.select("text").mapInArrow(run, "context long, word long, n long, gain double")
-            .groupBy("context", "word").agg(F.sum("n").alias("n"), F.first("gain").alias("gain")))
-
-
-def grow(tree: Tree, candidates: Sorted, followers: pa.Table) -> None:
-    """Add the states among ``candidates`` with a follower whose count departs from the parent's prediction."""
-    context, word = (followers[c].to_numpy().view(np.uint64) for c in ("context", "word"))
-    n, size = followers["n"].to_numpy().astype(float), candidates.find(context)[1]
-    parent = 10 ** (tree.root(tree.words.find(word)[1]) + followers["gain"].to_numpy())
-    expected = size * parent
-    departs = 2 * (n * np.log(n / expected) - n + expected) > DIVERGENCE
-    context, word, n, size, parent = (x[departs] for x in (context, word, n, size, parent))
-    own = (n + PRIOR * parent) / (size + PRIOR)
-    states, of = np.unique(context, return_inverse=True)
-    rest = [1 - np.minimum(np.bincount(of, x, len(states)), 1 - 1e-9) for x in (own, parent)]
-    tree.entries.append(Sorted.of(extended(context, word), np.log10(own) - tree.root(tree.words.find(word)[1])))
-    tree.states.append(Sorted.of(states, np.log10(rest[0] / rest[1])))
-
-
-def fit(training: DataFrame, max_depth: int = MAX_DEPTH) -> tuple[Tree, DataFrame]:
-    """The tree of all training texts, and the stored counts of all their words."""
+                    [*(pa.array(x.view(np.int64)) for x in (key, before[-1][at], tokens[at], before[0][at], less[at])),
+                     pa.array(n)], [*names, "n"])
+
+    return (training.select("text").mapInArrow(run, ", ".join(f"{c} long" for c in [*names, "n"]))
+            .groupBy("key").agg(*[F.first(c).alias(c) for c in names[1:]], F.sum("n").alias("n"))
+            .filter(F.col("n") >= LEAST_ENTRY))
+
+
+def fit(training: DataFrame, max_depth: int = MAX_DEPTH) -> Tree:
+    """The tree of all training texts.
+
+    A follower's count is compared with what its parent state predicts, which the level above has for every follower,
+    as a longer sequence is never more frequent than its end.
+    """
     counts = stored(count_words(training), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    tree = Tree(frequent(counts, MOST_FREQUENT), total, distinct)
-    state, entry = max(LEAST_STATE, STATE_SHARE * total), max(LEAST_ENTRY, ENTRY_SHARE * total)
-    enough = (tree.words.values >= state) & (tree.words.keys != END)
-    candidates = Sorted(tree.words.keys[enough], tree.words.values[enough])
-    while len(candidates.keys) and len(tree.states) < max_depth:
-        followers = count_followers(training, tree, candidates, entry).filter(F.col("n") >= entry).toArrow()
-        if not len(followers):
-            break
-        grow(tree, candidates, followers)
-        context, word = (followers[c].to_numpy().view(np.uint64) for c in ("context", "word"))
-        n = followers["n"].to_numpy().astype(float)
-        enough = (n >= state) & (word != END)
-        candidates = Sorted.of(extended(context, word)[enough], n[enough])
-    return tree, counts
-
-
-def score(docs: DataFrame, tree: Tree, counts: DataFrame) -> DataFrame:
+    tree = Tree(counts, total, distinct, None, None)
+    end = int(END.view(np.int64))
+    level = counts.filter(F.col("n") >= LEAST_ENTRY).select(
+        F.col("word").alias("key"), "word", "n", F.log10((F.col("n") + 0.5) / F.lit(tree.floor)).alias("root"),
+        F.lit(0.0).alias("gain"))
+    for depth in range(1, max_depth + 1):
+        contexts = level.filter((F.col("n") >= LEAST_STATE) & (F.col("word") != end)).select(
+            F.col("key").alias("context"), F.col("n").alias("size"))
+        above = level.select(F.col("key").alias("shorter"), "root", F.col("gain").alias("above"))
+        parent = F.pow(F.lit(10.0), F.col("root") + F.col("above"))
+        expected = F.col("size") * F.col("parent")
+        followers = stored(
+            count_followers(training, depth, contexts.select("context"), above.select("shorter"))
+            .join(contexts, "context").join(above, "shorter").withColumn("parent", parent)
+            .withColumn("own", (F.col("n") + PRIOR * F.col("parent")) / (F.col("size") + PRIOR))
+            .withColumn("departs", 2 * (F.col("n") * F.log(F.col("n") / expected) - F.col("n") + expected) > DIVERGENCE),
+            "followers")
+        rest = lambda share: 1 - F.least(F.sum(share), F.lit(1 - 1e-9))
+        states = stored(followers.filter("departs").groupBy("context").agg(
+            F.first("last").alias("last"), F.log10(rest("own") / rest("parent")).alias("scale")), "states")
+        level = stored(followers.join(states.select("context", "scale"), "context", "left").select(
+            "key", "context", "word", "last", "n", "root", "departs",
+            F.when(F.col("departs"), F.log10("own") - F.col("root"))
+            .otherwise(F.col("above") + F.coalesce("scale", F.lit(0.0))).alias("gain")), "level")
+        entries = level.filter("departs").select("key", "context", "word", "last", "gain")
+        tree.states = tree.states.union(states) if tree.states else states
+        tree.entries = tree.entries.union(entries) if tree.entries else entries
+    return tree
+
+
+def hold(tree: Tree) -> Held:
+    """As much of the tree as may be held, most frequent words first: each limit is the lowest power of two that fits."""
+
+    def least_of(sizes: DataFrame, most: int) -> int:
+        least = 1
+        while (sizes.filter(F.col("n") >= least).agg(F.sum("size")).first()[0] or 0) > most:
+            least *= 2
+        return least
+
+    def of(rows: DataFrame) -> Sorted:
+        table = rows.toDF("key", "value").toArrow()
+        return Sorted.of(table["key"].to_numpy().view(np.uint64), table["value"].to_numpy().astype(np.float64))
+
+    word = least_of(tree.counts.withColumn("size", F.lit(1)), MOST_FREQUENT)
+    lasts = tree.states.select("last").union(tree.entries.select("last")).groupBy("last").agg(F.count("*").alias("size"))
+    lasts = stored(lasts.join(tree.counts.withColumnRenamed("word", "last"), "last"), "last-words")
+    last = least_of(lasts, MOST_HELD)
+    near = lasts.filter(F.col("n") >= last).select("last")
+    return Held(of(tree.counts.filter(F.col("n") >= word).select("word", "n")), word, last,
+                of(tree.states.join(near, "last").select("context", "scale")),
+                of(tree.entries.join(near, "last").select("key", "gain")), tree.floor)
+
+
+def joined_gain(rows: DataFrame, tree: Tree) -> DataFrame:
+    """(_row, _far_gain): the gain of the tokens in ``_far``, each with its contexts from short to long."""
+    steps = (rows.select("_row", F.posexplode("_far").alias("at", "of"))
+             .select("_row", "at", "of.word", F.posexplode(F.array("of.c1", "of.c2", "of.c3")).alias("depth", "context"))
+             .join(tree.states.select("context", "scale"), "context")
+             .join(tree.entries.select("context", "word", "gain"), ["context", "word"], "left")
+             .groupBy("_row", "at").agg(F.sort_array(F.collect_list(F.struct("depth", "gain", "scale"))).alias("steps")))
+    gain = F.aggregate("steps", F.lit(0.0), lambda so_far, s: F.coalesce(s["gain"], so_far + s["scale"]))
+    return steps.groupBy("_row").agg(F.sum(gain).alias("_far_gain"))
+
+
+def score(docs: DataFrame, tree: Tree) -> DataFrame:
     """``docs`` (any columns, and ``text``) without its text, plus n_tokens, n_known, base_score and score."""
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
+    shared = docs.sparkSession.sparkContext.broadcast(hold(tree))
     others = [c for c in docs.columns if c != "text"]
 
+    def lists(of: np.ndarray, n_rows: int, values: pa.Array) -> pa.ListArray:
+        ends = np.cumsum(np.bincount(of, minlength=n_rows))
+        return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)).astype(np.int32)), values)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, row = shared.value, TaskContext.get().partitionId() << 40
         for batch in batches:
@@ -194,28 +271,32 @@ def score(docs: DataFrame, tree: Tree, counts: DataFrame) -> DataFrame:
                 tokens, bounds = tokens_of(texts)
                 text = np.repeat(np.arange(len(rows)), np.diff(bounds))
                 there, n = own.words.find(tokens)
-                gain = own.gain(tokens, contexts_of(tokens, bounds, len(own.states)))
-                offsets = np.concatenate(([0], np.cumsum(np.bincount(text[~there], minlength=len(rows)))))
+                contexts = contexts_of(tokens, bounds, MAX_DEPTH)
+                gain, far = own.gain(tokens, contexts)
+                lookups = pa.StructArray.from_arrays(
+                    [pa.array(x[far].view(np.int64)) for x in (tokens, *contexts)], ["word", "c1", "c2", "c3"])
                 yield pa.RecordBatch.from_arrays(
                     [*(rows[c] for c in others), pa.array(row + np.arange(len(rows))), pa.array(np.diff(bounds)),
                      pa.array(np.bincount(text[there], minlength=len(rows))),
                      pa.array(np.bincount(text[there], own.root(n[there]), len(rows)).astype(float)),
                      pa.array(np.bincount(text, gain, len(rows)).astype(float)),
-                     pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(tokens[~there].view(np.int64)))],
-                    [*others, "_row", "n_tokens", "_known", "_base", "_gain", "_rare"])
+                     lists(text[~there], len(rows), pa.array(tokens[~there].view(np.int64))),
+                     lists(text[far], len(rows), lookups)],
+                    [*others, "_row", "n_tokens", "_known", "_base", "_gain", "_rare", "_far"])
                 row += len(rows)
 
     kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text"]
     rows = stored(docs.mapInArrow(run, ", ".join([
-        *kept, "_row long, n_tokens long, _known long, _base double, _gain double, _rare array<long>"])), "scored")
-    floor = tree.total + 0.5 * (tree.distinct + 1)
-    rare = (rows.select("_row", F.explode("_rare").alias("word")).join(counts, "word", "left")
+        *kept, "_row long, n_tokens long, _known long, _base double, _gain double, _rare array<long>",
+        "_far array<struct<word:long,c1:long,c2:long,c3:long>>"])), "scored")
+    rare = (rows.select("_row", F.explode("_rare").alias("word")).join(tree.counts, "word", "left")
             .groupBy("_row").agg(F.count("n").alias("_rare_known"), F.sum(
-                F.log10((F.coalesce("n", F.lit(0)) + F.lit(0.5)) / F.lit(floor))).alias("_rare_base")))
+                F.log10((F.coalesce("n", F.lit(0)) + F.lit(0.5)) / F.lit(tree.floor))).alias("_rare_base")))
     base = F.col("_base") + F.coalesce("_rare_base", F.lit(0.0))
-    return (rows.drop("_rare").join(rare, "_row", "left")
+    gain = F.col("_gain") + F.coalesce("_far_gain", F.lit(0.0))
+    return (rows.drop("_rare", "_far").join(rare, "_row", "left").join(joined_gain(rows, tree), "_row", "left")
             .select(*others, "n_tokens", (F.col("_known") + F.coalesce("_rare_known", F.lit(0))).alias("n_known"),
-                    base.alias("base_score"), (base + F.col("_gain")).alias("score")))
+                    base.alias("base_score"), (base + gain).alias("score")))
 
 
 def held_out(id_col: str, folds: int = 5, fold: int = 1) -> Column:
@@ -230,5 +311,5 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
                        held_out(id_col).alias("held_out"))
-    tree, counts = fit(rows.filter("NOT held_out"))
-    return score(rows, tree, counts).withColumn("train_tokens", F.lit(tree.total).cast("long"))
+    tree = fit(rows.filter("NOT held_out"))
+    return score(rows, tree).withColumn("train_tokens", F.lit(tree.total).cast("long"))
