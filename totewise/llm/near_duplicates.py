@@ -32,9 +32,10 @@ PLACES = 64
 CHUNKS = 12
 CHUNK_EDGES = np.linspace(0, PLACES, CHUNKS + 1).astype(int)
 SHINGLES_AT_ONCE = 8192
-# Of 256 values, two sets with similarity 0.8 differ in 51 on average, and in over 72 for one pair in two thousand.
+# Of 256 values, two sets with similarity 0.8 differ in 51 on average, and in over 96 for fewer than one pair in
+# ten thousand million, which is far less than sharing no key.
 LONG_PLACES = 256
-MOST_LONG_DIFFERENCES = 72
+MOST_LONG_DIFFERENCES = 96
 
 _numbers = np.random.default_rng(11).integers(1, 1 << 63, (2, LONG_PLACES), np.uint64)
 FACTOR, SHIFT = _numbers[0] | np.uint64(1), _numbers[1]
