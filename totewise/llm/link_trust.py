@@ -2,8 +2,9 @@
 
 Rules name hosts (with all their subdomains) and path prefixes to allow or block; the longest that fits decides. Pages without a
 rule are judged by their host. Hosts with allowed pages are seeds of trust, which a personalised PageRank
-passes along links. Hosts with blocked pages are seeds of distrust, which passes against the links: who links to blocked
-hosts earns some. A host is blocked if its distrust exceeds its trust by a limit.
+passes along links. Distrust passes against the links: it is the chance that PageRank's random reader, starting at a host, meets a
+blocked page. It depends on where a host links to, not on how many others link there too. A host is blocked if its
+distrust exceeds its trust by a limit.
 
 The graph has an edge for every pair of hosts that a page links, and one each way between a host and its parent domain, unless that is a
 top-level domain or stands above several sites.
@@ -73,6 +74,23 @@ def spread(seeds: DataFrame, edges: DataFrame, damping: float, turns: int) -> Da
     return scores
 
 
+def chance_to_meet(seeds: DataFrame, edges: DataFrame, damping: float, turns: int) -> DataFrame:
+    """(host, score): the chance that a random reader who starts at the host meets what ``seed`` is the share of.
+
+    The reader opens a page of the host and, if that is none, follows one of the host's links with probability ``damping``.
+    """
+    seeds, edges = stored(seeds, "seeds"), stored(edges, "edges")
+    scores = seeds.select("host", F.col("seed").alias("score"))
+    for turn in range(1, turns + 1):
+        ahead = (edges.join(scores, edges["dst"] == scores["host"])
+                 .groupBy("src").agg(F.avg("score").alias("ahead")))
+        scores = (seeds.join(ahead, seeds["host"] == ahead["src"], "left").select("host", (
+            F.col("seed") + (1 - F.col("seed")) * damping * F.coalesce("ahead", F.lit(0.0))).alias("score")))
+        if turn % TURNS_PER_TABLE == 0 or turn == turns:
+            scores = stored(scores, "scores")
+    return scores
+
+
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], damping: float = 0.85, turns: int = 9,
                limit: float = 0.5) -> DataFrame:
     """Per row of ``pages`` (page_id, url, html): page_id, host, path, rule and verdict (``allow`` or ``block``).
@@ -92,8 +110,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], damping: flo
     hosts = stored(linked.unionByName(beyond, allowMissingColumns=True).fillna(0), "all-hosts")
     share = lambda n: F.when(F.col("pages") > 0, F.col(n) / F.col("pages")).otherwise(0.0)
     trust = spread(hosts.select("host", share("allowed").alias("seed")), edges, damping, turns)
-    distrust = spread(hosts.select("host", share("blocked").alias("seed")),
-                      edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")), damping, turns)
+    distrust = chance_to_meet(hosts.select("host", share("blocked").alias("seed")), edges, damping, turns)
     judged = stored(
         trust.select("host", F.col("score").alias("trust"))
         .join(distrust.select("host", F.col("score").alias("distrust")), "host")
