@@ -43,14 +43,23 @@ def longest_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
     return found
 
 
-def host_edges(pages: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Distinct links (src, dst) between different hosts of ``hosts``."""
-    links = (pages.select(F.col("host").alias("src"), F.explode(F.array_distinct(F.transform(
-        F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(LINK), F.lit(1)), host_of))).alias("dst")))
+def host_links(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
+    """Links between different hosts: (src, dst, pages, allowed, blocked), the last three counting the linked addresses, and those
+    that rules allow and block."""
+    links = (pages.select(F.col("host").alias("src"), F.explode(F.array_distinct(
+        F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(LINK), F.lit(1)))).alias("url"))
+        .select("src", host_of(F.col("url")).alias("dst"), path_of(F.col("url")).alias("path")).filter("src != dst AND dst != ''")
+        .withColumn("verdict", longest_rule(F.col("dst"), F.col("path"), rules)["verdict"]))
+    return links.groupBy("src", "dst").agg(F.count("*").alias("pages"), F.count_if(F.col("verdict") == "allow").alias("allowed"),
+                                           F.count_if(F.col("verdict") == "block").alias("blocked"))
+
+
+def host_edges(links: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Distinct edges (src, dst): the links, and those between ``hosts`` and their parent domains."""
     parent = F.regexp_replace("host", r"^[^.]*\.", "")
     family = (hosts.select(F.col("host").alias("src"), parent.alias("dst"))
               .filter(F.size(F.split("dst", r"\.")) > 2))
-    both = links.union(family).union(family.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both = links.select("src", "dst").union(family).union(family.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     return both.filter("src != dst AND src != '' AND dst != ''").distinct()
 
 
@@ -97,17 +106,22 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], damping: flo
 
     A url that is null or has no ``://`` has an empty host and path, and is allowed unless a rule fits. A host is blocked if its
     distrust exceeds its trust by over ``limit``. A host's seeds are the shares of its pages that rules allow and block, as
-    a site with many good pages and a few bad ones is no bad site. Repeated rows are judged alike.
+    a site with many good pages and a few bad ones is no bad site; for hosts without pages here, the linked addresses count instead.
+    Repeated rows are judged alike.
     """
     rows = (pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "html")
             .withColumn("_found", longest_rule(F.col("host"), F.col("path"), rules)))
-    linked = stored(rows.groupBy("host").agg(
+    crawled = stored(rows.groupBy("host").agg(
         F.count_if(F.col("_found.verdict") == "allow").alias("allowed"),
         F.count_if(F.col("_found.verdict") == "block").alias("blocked"), F.count("*").alias("pages")), "hosts")
-    edges = stored(host_edges(rows, linked), "links")
+    links = stored(host_links(rows, rules), "links")
+    edges = stored(host_edges(links, crawled), "host-edges")
+    linked = (links.groupBy(F.col("dst").alias("host"))
+              .agg(*[F.sum(c).alias(c) for c in ("allowed", "blocked", "pages")]).join(crawled, "host", "left_anti"))
+    known = stored(crawled.unionByName(linked), "known-hosts")
     beyond = (edges.select(F.explode(F.array("src", "dst")).alias("host")).distinct()
-              .join(linked, "host", "left_anti"))
-    hosts = stored(linked.unionByName(beyond, allowMissingColumns=True).fillna(0), "all-hosts")
+              .join(known, "host", "left_anti"))
+    hosts = stored(known.unionByName(beyond, allowMissingColumns=True).fillna(0), "all-hosts")
     share = lambda n: F.when(F.col("pages") > 0, F.col(n) / F.col("pages")).otherwise(0.0)
     trust = spread(hosts.select("host", share("allowed").alias("seed")), edges, damping, turns)
     distrust = chance_to_meet(hosts.select("host", share("blocked").alias("seed")), edges, damping, turns)
