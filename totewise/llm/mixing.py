@@ -30,10 +30,10 @@ def word_count(text: Column) -> Column:
 
 
 def prose_quality(text: Column) -> Column:
-    """Words over words plus symbols, a document's sampling weight; at least 0.01."""
+    """Words over words plus symbols, a document's sampling weight; at least 0.01, also without any words."""
     words = word_count(text)
-    return F.greatest(F.lit(0.01), F.coalesce(
-        words / (words + F.regexp_count(text, F.lit(SYMBOL))), F.lit(0.0)))
+    symbols = F.regexp_count(text, F.lit(SYMBOL))
+    return F.greatest(F.lit(0.01), F.coalesce(F.try_divide(words, words + symbols), F.lit(0.0)))
 
 
 def with_draw(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed: int) -> DataFrame:
