@@ -36,10 +36,21 @@ def test_labels_volume_and_numbering(spark):
                    2: ("3/3", "0.0002000", 1)}
 
 
+def test_totes_of_different_years_with_one_code_are_numbered_apart(spark):
+    rows = [(1, dt.date(2020, 10, 5), 1, "2", 1, 5, "A"), (2, dt.date(2025, 10, 5), 1, "2", 1, 5, "A"),
+            (3, dt.date(2025, 10, 5), 1, "2", 1, 6, "B")]
+    coded = picklist.build_tote_code(spark.createDataFrame(rows, ALLOC + ", product_code string"))
+    assert coded.select("tote_code").distinct().count() == 1
+    for listed in (coded, picklist.cluster_by_store_category(coded)):
+        numbered = picklist.number_lines_in_tote(listed.withColumnRenamed("units", "pick_qty")).collect()
+        assert {r.line_id: r.no_in_tote for r in numbered} == {1: 1, 2: 1, 3: 2}
+
+
 def test_control_totals_has_five_stages_even_when_empty(spark):
     lines = spark.createDataFrame([], "eligible boolean, status string, pick_qty decimal(18,2), qty int")
+    packed = spark.createDataFrame([], "units int, tote_code string")
     listed = spark.createDataFrame([], "pick_qty int, tote_code string")
-    got = {r.stage: str(r.qty) for r in picklist.control_totals(lines, listed).collect()}
+    got = {r.stage: str(r.qty) for r in picklist.control_totals(lines, packed, packed, listed).collect()}
     assert got == {s: "0.00" for s in ("cleaned", "packable", "packed", "labelled", "pick_list")}
 
 

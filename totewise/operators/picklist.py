@@ -6,7 +6,7 @@ windows share one hash partitioning on (month-day, store, category). The
 printed tote code starts with the month-day and holds the store and category,
 and the work date fixes the month-day, so adding these determined columns to
 each window's keys changes no result while one shuffle satisfies the group
-window, the tote window and the numbering by tote code. The month-day also
+window, the tote window and the numbering in the tote. The month-day also
 spreads one busy store over many tasks.
 """
 
@@ -91,13 +91,12 @@ def prefix_tote_id(col: str | Column = "tote_code") -> Column:
 
 
 def number_lines_in_tote(pick_list: DataFrame) -> DataFrame:
-    """Add ``no_in_tote``: 1..n per tote code by product code, quantity, then line id.
+    """Add ``no_in_tote``: 1..n per tote by product code, quantity, then line id.
 
-    Month-day, store and category are functions of the tote code, so adding
-    them to the partition keys changes no numbering and reuses the shuffle.
+    A tote is a tote number of one work date, store and category. Its printed code carries no year, so totes of
+    different years may share a code; each is numbered on its own.
     """
-    keys = ["tote_code", "store_no", "category"] + (["_mmdd"] if "_mmdd" in pick_list.columns else [])
-    w = Window.partitionBy(*keys).orderBy("product_code", "pick_qty", "line_id")
+    w = Window.partitionBy(*_keys(TOTE, pick_list)).orderBy("product_code", "pick_qty", "line_id")
     return pick_list.withColumn("no_in_tote", F.row_number().over(w))
 
 

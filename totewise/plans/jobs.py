@@ -228,7 +228,7 @@ def backfill_pick_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def number_lines_in_tote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick-list rows numbered inside their tote code."""
+    """Pick-list rows numbered inside their tote."""
     allocs = picklist.cluster_by_store_category(ful.allocations(_inputs(spark, data_dir)))
     listed = picklist.build_pick_list(picklist.build_tote_code(allocs))
     return picklist.number_lines_in_tote(listed).select("line_id", "tote_no", "tote_code", "no_in_tote")

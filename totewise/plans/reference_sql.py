@@ -351,7 +351,8 @@ coded AS (
 ),
 tote_rows AS (
   SELECT *, max(tote_no) OVER (PARTITION BY work_date, store_no, category) AS tote_count,
-         row_number() OVER (PARTITION BY tote_code ORDER BY product_code, units, line_id) AS no_in_tote,
+         row_number() OVER (PARTITION BY work_date, store_no, category, tote_no
+                            ORDER BY product_code, units, line_id) AS no_in_tote,
          CASE WHEN tote_code LIKE '10%' THEN 'DA' || substring(tote_code, 3)
               WHEN tote_code LIKE '11%' THEN 'DB' || substring(tote_code, 3)
               WHEN tote_code LIKE '12%' THEN 'DC' || substring(tote_code, 3)
