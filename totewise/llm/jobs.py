@@ -1,7 +1,7 @@
 """Each operator applied to the tables of a corpus folder, with production settings.
 
-Every function takes the session and the folder that holds ``documents``, ``benchmark``, ``labels`` and
-``pages``, works on all rows of its table, and returns one row per document or page.
+Every function takes the session and the folder that holds ``documents``, ``benchmark``, ``labels``,
+``pages`` and ``embeddings``, and works on all rows of its table.
 """
 
 from __future__ import annotations
@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 from . import (
     link_trust, mixing, near_duplicates, personal_data, phrase_index, quality_votes, resampling, suffix_tree,
     token_store, warc_archive)
+from .fill_in_middle import fill_in_middle, restored
+from .hard_negatives import mine_hard_negatives
 from .storage import shared_path
+from .token_counts import count_tokens
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
+CONTEXT_TOKENS = 2048
 # Labelled documents fall into four groups; sound and harmless text is what the corpus should consist of.
 LABEL_GROUP = "quality * 2 + toxic"
 SOUND_AND_HARMLESS = 2
@@ -95,3 +100,22 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probabilities of each document by word shares alone, and by the suffix tree."""
     return suffix_tree.score_documents(read(spark, folder, "documents"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh vector counts under the label after its own."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(read(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, label=label)
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, as lengths and checksums."""
+    made = fill_in_middle(read(spark, folder, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """How many tokens each document has, and whether they fit into a context."""
+    tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER_FILE)
+    return count_tokens(read(spark, folder, "documents"), tokenizer).withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
