@@ -92,6 +92,11 @@ def spans(texts: Texts, breaks: np.ndarray = SPACE, code: np.ndarray = AS_WRITTE
     cut[bounds + 1] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | cut[1:]))
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | cut[1:]))
+    return Spans(start, end, span_hashes(data, start, end, code), np.searchsorted(start, bounds))
+
+
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, code: np.ndarray = AS_WRITTEN) -> np.ndarray:
+    """A hash for each stretch of bytes; the stretches are in order and do not overlap."""
     hashes = np.empty(len(start), np.uint64)
     at = 0
     while at < len(start):
@@ -105,7 +110,7 @@ def spans(texts: Texts, breaks: np.ndarray = SPACE, code: np.ndarray = AS_WRITTE
         else:
             hashes[at] = long_hash(code[data[low:end[at]]])
         at = upto
-    return Spans(start, end, mixed(hashes + (end - start).astype(np.uint64)), np.searchsorted(start, bounds))
+    return mixed(hashes + (end - start).astype(np.uint64))
 
 
 def long_hash(codes: np.ndarray) -> np.uint64:

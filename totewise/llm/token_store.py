@@ -9,51 +9,108 @@ fetch the counts alone, or the tokens of a range of documents, without reading t
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Characters with the Unicode property White_Space, which the tokenizers' \s matches.
-SPACES = "".join(map(chr, (
-    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
-# White space belongs to the word after it. Byte-level pair encoding never merges across the start of such a piece.
-PIECE = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
+from .hashing import SPACE, Texts, in_parts, span_hashes, table_of
+
+# Last byte of each Unicode white-space character beyond ASCII, by the bytes before it.
+WIDE_SPACES = {b"\xC2": b"\x85\xA0", b"\xE1\x9A": b"\x80", b"\xE2\x80": bytes(range(0x80, 0x8B)) + b"\xA8\xA9\xAF",
+               b"\xE2\x81": b"\x9F", b"\xE3\x80": b"\x80"}
 ENCODE_AT_ONCE = 20_000
-TOKENS_PER_BATCH = 2_000_000
+# A task keeps the ids of this many pieces, or of this much text, and then starts anew.
+PIECES_HELD = 500_000
+BYTES_HELD = 32 << 20
+TOKENS_PER_BATCH = 1_000_000
+
 
+def piece_starts(texts: Texts) -> np.ndarray:
+    """Where pieces start: each text, and each run of ASCII white space that follows something else.
 
-def encode_texts(tokenizer, texts: list[str | None], end_id: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    White space so belongs to the word after it, and byte-level pair encoding never merges across the start of a
+    piece. Runs that follow wider white space start no piece, since they are encoded together with it.
+    """
+    data = texts.data
+    space = SPACE[data]
+    starts = space.copy()
+    starts[1:] &= ~space[:-1]
+    for lead, last in WIDE_SPACES.items():
+        after = np.flatnonzero(starts[len(lead) + 1:]) + len(lead) + 1
+        wide = table_of(last)[data[after - 1]]
+        for back, byte in enumerate(reversed(lead), 2):
+            wide &= data[after - back] == byte
+        starts[after[wide]] = False
+    starts[texts.bounds[:-1][np.diff(texts.bounds) > 0]] = True
+    return np.flatnonzero(starts)
+
+
+class PieceIds:
+    """Token ids of the pieces met so far, end to end, to be found by the pieces' hashes."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        self.forget()
+
+    def forget(self) -> None:
+        self.hash, self.start, self.length = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids, self.held = np.zeros(0, np.int32), 0
+
+    def learn(self, hashes: np.ndarray, pieces: list[bytes]) -> None:
+        encoded = []
+        for at in range(0, len(pieces), ENCODE_AT_ONCE):
+            encoded += [x.ids for x in self.tokenizer.encode_batch_fast(
+                [x.decode() for x in pieces[at:at + ENCODE_AT_ONCE]], add_special_tokens=False)]
+        length = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        start = len(self.ids) + np.cumsum(length) - length
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(encoded), np.int32, int(length.sum()))))
+        self.held += sum(map(len, pieces))
+        order = np.argsort(every := np.concatenate((self.hash, hashes)))
+        self.hash = every[order]
+        self.start, self.length = np.concatenate((self.start, start))[order], np.concatenate((self.length, length))[order]
+
+    def places(self, texts: Texts, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Where each piece stands in the lists; pieces not met before are encoded, each once."""
+        hashes = span_hashes(texts.data, start, end)
+        own, first, back = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.hash) > PIECES_HELD or self.held > BYTES_HELD:
+            self.forget()
+        at = np.searchsorted(self.hash, own)
+        new = np.ones(len(own), bool)
+        inside = at < len(self.hash)
+        new[inside] = self.hash[at[inside]] != own[inside]
+        if new.any():
+            data = texts.data
+            self.learn(own[new], [data[a:b].tobytes() for a, b in zip(start[first[new]].tolist(), end[first[new]].tolist())])
+        return np.searchsorted(self.hash, own)[back]
+
+
+def encode_texts(known: PieceIds, texts: Texts, end_id: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Token ids of whole texts, each followed by ``end_id``: (number of texts, lengths, ids) in turn.
 
-    Each distinct piece is encoded once. The result equals encoding the texts whole.
+    The result equals encoding the texts whole.
     """
-    number: dict[str, int] = {}
-    pieces = [np.fromiter((number.setdefault(p, len(number)) for p in PIECE.findall(text or "")), np.int32)
-              for text in texts]
-    distinct, encoded = list(number), []
-    for at in range(0, len(distinct), ENCODE_AT_ONCE):
-        encoded += [np.array(x.ids, np.int32) for x in tokenizer.encode_batch_fast(
-            distinct[at:at + ENCODE_AT_ONCE], add_special_tokens=False)]
-    encoded.append(np.array([end_id], np.int32))
-    length = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    start, ids = np.cumsum(length) - length, np.concatenate(encoded)
-    end, first, held = np.array([len(distinct)], np.int32), 0, 0
-    for at, own in enumerate(pieces):
-        held += len(own)
-        if held >= TOKENS_PER_BATCH // 2 or at == len(pieces) - 1:
-            taken = pieces[first:at + 1]
-            order = np.concatenate([x for own in taken for x in (own, end)])
-            size = length[order]
-            ends = np.cumsum(size)
-            flat = ids[np.repeat(start[order] - ends + size, size) + np.arange(ends[-1])]
-            last = np.cumsum([len(own) + 1 for own in taken]) - 1
-            yield len(taken), np.diff(ends[last], prepend=0), flat
-            first, held = at + 1, 0
+    start = piece_starts(texts)
+    place = known.places(texts, start, np.append(start[1:], len(texts.data)))
+    bounds = np.searchsorted(start, texts.bounds)
+    before = np.concatenate(([0], np.cumsum(known.length[place])))[bounds] + np.arange(len(bounds))
+    first = 0
+    while first < len(bounds) - 1:
+        upto = max(first + 1, int(np.searchsorted(before, before[first] + TOKENS_PER_BATCH, "right")) - 1)
+        own = place[bounds[first]:bounds[upto]]
+        size, lengths = known.length[own], np.diff(before[first:upto + 1])
+        flat = np.full(before[upto] - before[first], end_id, np.int32)
+        text_ends = np.cumsum(lengths) - 1
+        inside = np.ones(len(flat), bool)
+        inside[text_ends] = False
+        flat[inside] = known.ids[np.repeat(known.start[own] - np.cumsum(size) + size, size) + np.arange(size.sum())]
+        yield upto - first, lengths, flat
+        first = upto
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0, id_col: str = "doc_id",
@@ -70,16 +127,17 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(model.value)
+        known = PieceIds(Tokenizer.from_str(model.value))
         for batch in batches:
-            at = 0
-            for rows, lengths, ids in encode_texts(tokenizer, batch["text"].to_pylist(), end_id):
-                offsets = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(at, rows), pa.array(lengths, pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids, pa.int32()))],
-                    ["doc_id", "n_tokens", "tokens"])
-                at += rows
+            for rows, texts in in_parts(batch):
+                at = 0
+                for count, lengths, ids in encode_texts(known, texts, end_id):
+                    offsets = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
+                    yield pa.RecordBatch.from_arrays(
+                        [rows["doc_id"].slice(at, count), pa.array(lengths, pa.int64()),
+                         pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids, pa.int32()))],
+                        ["doc_id", "n_tokens", "tokens"])
+                    at += count
 
     ordered = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
                .withColumn("_hash", F.xxhash64("text"))
