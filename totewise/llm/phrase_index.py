@@ -135,7 +135,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
             .groupBy(*DOC).agg(F.sum("_new").alias("n_hit")))
     found = matches.groupBy(*DOC).agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
     near = proximity_matches(postings, places, 2 * window).groupBy(*DOC).agg(F.count("*").alias("near_items"))
-    result = documents.select(*DOC, F.size("_words").cast("long").alias("n_words"))
+    n_words = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
+    result = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_hash"), n_words.alias("n_words"))
     for part in (hits, found, near):
         part = stored(part, "part")
         same = [result[c].eqNullSafe(part[c]) for c in DOC]
