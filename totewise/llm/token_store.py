@@ -40,8 +40,9 @@ def piece_starts(texts: Texts) -> np.ndarray:
     space = SPACE[data]
     starts = space.copy()
     starts[1:] &= ~space[:-1]
+    beyond_ascii = np.flatnonzero(starts[1:] & (data[:-1] > 0x7F)) + 1
     for lead, last in WIDE_SPACES.items():
-        after = np.flatnonzero(starts[len(lead) + 1:]) + len(lead) + 1
+        after = beyond_ascii[beyond_ascii > len(lead)]
         wide = table_of(last)[data[after - 1]]
         for back, byte in enumerate(reversed(lead), 2):
             wide &= data[after - back] == byte
@@ -77,7 +78,10 @@ class PieceIds:
     def places(self, texts: Texts, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Where each piece stands in the lists; pieces not met before are encoded, each once."""
         hashes = span_hashes(texts.data, start, end)
-        own, first, back = np.unique(hashes, return_index=True, return_inverse=True)
+        found = pa.array(hashes).dictionary_encode()
+        own, back = found.dictionary.to_numpy(), found.indices.to_numpy()
+        first = np.empty(len(own), np.int64)
+        first[back[::-1]] = np.arange(len(back))[::-1]
         if len(self.hash) > PIECES_HELD or self.held > BYTES_HELD:
             self.forget()
         at = np.searchsorted(self.hash, own)
