@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 
 from .storage import broadcast_if_small, stored
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# ASCII characters that end a word. Listed one by one, they are looked up in a table; ranges would be compared in turn.
+NOT_IN_WORDS = "".join(f"\\x{c:02X}" for c in range(0x80) if not chr(c).isalnum())
+WORD = f"[^{NOT_IN_WORDS}]++"
 DOC = ["_id", "_hash"]
 
 
