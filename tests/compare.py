@@ -60,6 +60,11 @@ def same_rows(spark_df, con, sql: str) -> tuple[bool, str]:
 
 # Job name and the reference query stating its result.
 REFERENCE_QUERIES = {
+    "trace_order_fulfilment": "ORDER_TRACE",
+    "supplier_scorecard": "SUPPLIER_WEEKS",
+    "propose_product_weights": "PROPOSED_WEIGHTS",
+    "co_picked_products": "PRODUCTS_SHARING_TOTES",
+    "store_category_fill_trend": "WEEKLY_FILL",
     "tote_weight_outliers": "TOTE_WEIGHT_OUTLIERS",
     "pick_walk_length": "TOTE_WALK_LENGTHS",
     "oversize_by_product": "OVERSIZE_IMPACT_BY_PRODUCT_WEEK",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from totewise import schemas
 from totewise.functions import buddhist_work_date, lenient_decimal
+from totewise.operators import master
 from totewise.operators import feed
 from totewise.operators.numbering import number_rows
 from totewise.sources.tables import SchemaMismatch, read_pick_feed
@@ -92,3 +93,13 @@ def test_feed_schema_is_checked_per_file(spark, tmp_path):
     pq.write_table(table.drop(["col17"]), tmp_path / "b.parquet")
     with pytest.raises(SchemaMismatch):
         read_pick_feed(spark, str(tmp_path))
+
+
+def test_proposed_weights_take_the_commonest_and_the_smaller_on_a_tie(spark):
+    products = spark.createDataFrame([("A ", None), ("B", 0), ("C", 25000), ("D", -1), ("E", 22000), ("F", None)],
+                                     "product_code string, weight_g long")
+    weights = {"A": [5, 5, 7, 7, 9], "B": [3] * 1000 + [2], "C": [25000], "E": [1], "F": [None, 0, -2]}
+    lines = spark.createDataFrame([(p, w) for p, found in weights.items() for w in found], "product_code string, feed_weight_g long")
+    got = {r.product_code: (r.proposed_weight_g and int(r.proposed_weight_g), r.lines, r.agreeing_lines)
+           for r in master.propose_product_weights(products, lines).collect()}
+    assert got == {"A ": (5, 5, 2), "B": (3, 1001, 1000), "C": (25000, 1, 1), "D": (None, 0, 0), "F": (None, 0, 0)}

@@ -8,6 +8,9 @@ from dataclasses import dataclass
 # Default run date of the reports and of resolve_run_date.
 DEFAULT_AS_OF = _dt.date(2025, 10, 6)
 
+# Default last known day of the tote forecast.
+DEFAULT_FORECAST_DAY = _dt.date(2025, 10, 1)
+
 # Tote weight cap in grams; both tote sizes carry the same weight.
 WEIGHT_CAP_G = 22_000
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from totewise import config
 from totewise.config import ToteProfile, tote_profile
 from totewise.functions import integer_text, rtrim_blanks
 from totewise.session import stored
@@ -233,3 +234,21 @@ def unknown_products_in_feed(lines: DataFrame, products: DataFrame) -> DataFrame
                      F.sum("pick_qty").cast("decimal(28,2)").alias("units"),
                      F.min("line_id").alias("first_line_id")))
     return per_code.join(known, per_code["product_code"] == known["_code"], "left_anti")
+
+
+def propose_product_weights(products: DataFrame, lines: DataFrame, cap_g: int = config.WEIGHT_CAP_G) -> DataFrame:
+    """A unit weight for each product whose master weight is missing, not positive or over a tote's cap.
+
+    It is the weight that most of the product's cleaned lines carry, the smaller one on a tie, and NULL without lines that carry one.
+    Lines are first counted per (product, weight), which spreads and shrinks a hot product before its weights are compared.
+    """
+    weight = F.col("weight_g")
+    doubtful = products.filter(weight.isNull() | (weight <= 0) | (weight > cap_g)).select(
+        "product_code", weight.alias("master_weight_g"), rtrim_blanks("product_code").alias("_code"))
+    counts = (lines.filter(F.col("feed_weight_g") > 0).withColumn("_line_code", rtrim_blanks("product_code"))
+              .groupBy("_line_code", "feed_weight_g").agg(F.count(F.lit(1)).alias("n")))
+    commonest = F.max(F.struct("n", (-F.col("feed_weight_g")).alias("_less")))
+    found = counts.groupBy("_line_code").agg(F.sum("n").alias("lines"), commonest.alias("_best"))
+    return doubtful.join(found, F.col("_code") == F.col("_line_code"), "left").select(
+        "product_code", "master_weight_g", (-F.col("_best._less")).cast(DecimalType(18, 3)).alias("proposed_weight_g"),
+        F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"), F.coalesce("_best.n", F.lit(0)).cast("bigint").alias("agreeing_lines"))

@@ -206,6 +206,13 @@ def tote_fill_rates(allocations: DataFrame, profile_cap_e7: int, weight_cap_g: i
             .withColumn("volume_fill", F.col("volume_e7").cast("double") / F.lit(float(profile_cap_e7))))
 
 
+def fill_trend(fill_rates: DataFrame) -> DataFrame:
+    """Average fill per store, category and week; each tote counts once, and totes without a known weight only by volume."""
+    return (fill_rates.groupBy("store_no", "category", F.date_trunc("week", "work_date").cast("date").alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("totes"), F.count("weight_fill").alias("weighed_totes"),
+                 F.avg("weight_fill").alias("avg_weight_fill"), F.avg("volume_fill").alias("avg_volume_fill")))
+
+
 def stage_totals_by_day(lines: DataFrame, allocations: DataFrame) -> DataFrame:
     """Units per work date after cleaning, after the packable check, and packed.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from totewise import config, schemas
 from totewise.operators import catalog as cat
 from totewise.operators import feed as feed_ops
-from totewise.operators import master, packing, picklist, quality, receipts as rc, reports
+from totewise.operators import forecast, master, packing, picklist, quality, receipts as rc, reports, slotting, tracing
 from totewise.operators.numbering import assign_line_ids as _assign_line_ids
 from totewise.plans import fulfilment as ful
 from totewise.plans import manifest as man
@@ -553,3 +553,35 @@ def tote_weight_outliers(spark: SparkSession, data_dir: str, factor: float = 2.0
     totes = reports.whole_totes(reports.tote_totals(_history(spark, data_dir)))
     typed = reports.classify_tote(reports.attach_delivery_mode(totes, _routes(spark, data_dir)))
     return reports.tote_weight_outliers(reports.gross_weight(typed), factor)
+
+
+def trace_order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units ordered, received and packed per day, store and product, and where they were lost."""
+    lines = feed_ops.clean_feed(_feed(spark, data_dir), _routes(spark, data_dir))
+    return tracing.trace_order_fulfilment(lines, syn.normalized_receipts(_payloads(spark, data_dir)), _history(spark, data_dir))
+
+
+def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each supplier's deliveries per week: units ordered, received and missing by cause, and the fill rate."""
+    return tracing.supplier_scorecard(rc.shred_receipts(rc.parse_payloads(_payloads(spark, data_dir))))
+
+
+def propose_product_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit weights, taken from the feed, for products whose master weight is missing or implausible."""
+    lines = feed_ops.clean_feed(_feed(spark, data_dir), _routes(spark, data_dir))
+    return master.propose_product_weights(read_table(spark, data_dir, "products"), lines)
+
+
+def co_picked_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each two products share a tote, against chance."""
+    return slotting.co_picked_products(_history(spark, data_dir))
+
+
+def forecast_store_totes(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_FORECAST_DAY) -> DataFrame:
+    """Expected totes per store on each of the seven days after ``as_of``."""
+    return forecast.forecast_store_totes(_history(spark, data_dir), as_of)
+
+
+def store_category_fill_trend(spark: SparkSession, data_dir: str, profile: str = "1") -> DataFrame:
+    """Average weight and volume fill of packed totes per store, category and week."""
+    return picklist.fill_trend(tote_fill_rates(spark, data_dir, profile))

@@ -879,3 +879,95 @@ SELECT w.tote_id, w.work_date, w.store_key AS store_id, w.tote_type, w.gross_kg,
 FROM weighed w JOIN typical t ON t.store_key = w.store_key AND t.tote_type = w.tote_type
 WHERE CAST(w.gross_kg AS DOUBLE) / t.typical_kg > 2.0 OR CAST(w.gross_kg AS DOUBLE) / t.typical_kg < 0.5
 """
+
+ORDER_TRACE = _with(TYPED_FEED, ",", RECEIPT_ROWS) + """,
+latest AS (
+  SELECT * FROM (
+    SELECT CAST(try_strptime(payload_date, '%Y-%m-%d') AS DATE) AS work_date, *,
+           row_number() OVER (PARTITION BY try_strptime(payload_date, '%Y-%m-%d'), store_id, product_code, batch_no
+                              ORDER BY received_at DESC, payload_id DESC, position DESC) AS place
+    FROM receipts) WHERE place = 1
+),
+moves AS (
+  SELECT work_date, rtrim(store_id) AS store_id, rtrim(product_code) AS product_code, pick_qty AS ordered, NULL AS received,
+         NULL AS packed FROM eligible_lines
+  UNION ALL SELECT work_date, store_id, product_code, NULL, received_qty, NULL FROM latest
+  UNION ALL SELECT CAST(try_strptime(work_date, '%d/%m/%Y') AS DATE), rtrim(store_id), rtrim(product_code), NULL, NULL, pick_qty
+  FROM (SELECT DISTINCT * FROM pick_history WHERE tote_id IS NOT NULL)
+),
+sums AS (
+  SELECT work_date, store_id, product_code, CAST(coalesce(sum(ordered), 0) AS DECIMAL(28,2)) AS ordered_units,
+         CAST(coalesce(sum(received), 0) AS BIGINT) AS received_units, CAST(coalesce(sum(packed), 0) AS BIGINT) AS packed_units
+  FROM moves WHERE work_date IS NOT NULL AND store_id IS NOT NULL AND product_code IS NOT NULL GROUP BY ALL
+)
+SELECT *, CAST(ordered_units - packed_units AS DECIMAL(28,2)) AS short_units,
+       CASE WHEN ordered_units <= packed_units THEN NULL WHEN received_units < ordered_units THEN 'receipt' ELSE 'packing' END AS lost_at
+FROM sums
+"""
+
+SUPPLIER_WEEKS = _with(RECEIPT_ROWS) + """,
+last_delivery AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY delivery_date, rtrim(supplier_code), rtrim(product_code), rtrim(store_id), right('00' || batch_no, 2)
+      ORDER BY received_at DESC, payload_id DESC, position DESC) AS place
+    FROM receipt_text) WHERE place = 1
+),
+counted AS (
+  SELECT rtrim(supplier_code) AS supplier_code, supplier_name,
+    CAST(date_trunc('week', try_strptime(delivery_date, '%Y-%m-%d')) AS DATE) AS week_start,
+    """ + _int_piece("order_qty") + """ AS o, """ + _int_piece("receive_qty") + """ AS r, """ + _int_piece("sup_not_ship") + """ AS s,
+    """ + _int_piece("not_pick") + """ AS p, """ + _int_piece("not_receive") + """ AS n, """ + _int_piece("wh_not_ship") + """ AS w
+  FROM last_delivery
+),
+weeks AS (
+  SELECT supplier_code, week_start, min(supplier_name) AS supplier_name, count(*) AS receipts,
+    count(*) FILTER (WHERE o IS NULL OR r IS NULL) AS unreadable,
+    coalesce(sum(o) FILTER (WHERE r IS NOT NULL), 0) AS ordered_units,
+    coalesce(sum(r) FILTER (WHERE o IS NOT NULL), 0) AS received_units,
+    coalesce(sum(s) FILTER (WHERE o IS NOT NULL AND r IS NOT NULL), 0) AS sup_not_ship,
+    coalesce(sum(p) FILTER (WHERE o IS NOT NULL AND r IS NOT NULL), 0) AS not_pick,
+    coalesce(sum(n) FILTER (WHERE o IS NOT NULL AND r IS NOT NULL), 0) AS not_receive,
+    coalesce(sum(w) FILTER (WHERE o IS NOT NULL AND r IS NOT NULL), 0) AS wh_not_ship
+  FROM counted GROUP BY ALL
+)
+SELECT *, CASE WHEN ordered_units <> 0 THEN CAST(received_units AS DOUBLE) / ordered_units END AS fill_rate FROM weeks
+"""
+
+PROPOSED_WEIGHTS = _with(TYPED_FEED) + """,
+carried AS (
+  SELECT rtrim(product_code) AS code, feed_weight_g, count(*) AS n FROM eligible_lines WHERE feed_weight_g > 0 GROUP BY ALL
+),
+chosen AS (
+  SELECT code, sum(n) AS lines, first(feed_weight_g ORDER BY n DESC, feed_weight_g) AS weight, max(n) AS agreeing
+  FROM carried GROUP BY code
+)
+SELECT product_code, weight_g AS master_weight_g, weight AS proposed_weight_g, CAST(coalesce(lines, 0) AS BIGINT) AS lines,
+       coalesce(agreeing, 0) AS agreeing_lines
+FROM products LEFT JOIN chosen ON rtrim(product_code) = code
+WHERE weight_g IS NULL OR weight_g <= 0 OR weight_g > 22000
+"""
+
+PRODUCTS_SHARING_TOTES = """
+WITH items AS (
+  SELECT DISTINCT tote_id, work_date, store_id, rtrim(product_code) AS product FROM pick_history
+  WHERE tote_id IS NOT NULL AND product_code IS NOT NULL
+),
+each AS (SELECT product, count(*) AS totes FROM items GROUP BY product),
+pairs AS (
+  SELECT a.product AS product_a, b.product AS product_b, count(*) AS totes_both
+  FROM items a JOIN items b ON a.tote_id = b.tote_id AND a.work_date IS NOT DISTINCT FROM b.work_date
+    AND a.store_id IS NOT DISTINCT FROM b.store_id AND a.product < b.product
+  GROUP BY ALL
+)
+SELECT product_a, product_b, totes_both, a.totes AS totes_a, b.totes AS totes_b,
+       CAST(totes_both AS DOUBLE) * (SELECT count(*) FROM (SELECT DISTINCT tote_id, work_date, store_id FROM items))
+         / (a.totes * b.totes) AS lift
+FROM pairs JOIN each a ON a.product = product_a JOIN each b ON b.product = product_b
+"""
+
+WEEKLY_FILL = TOTE_FILL.replace("SELECT *, weight_g / 22000.0", """, fill AS (SELECT *, weight_g / 22000.0""") + """)
+SELECT store_no, category, CAST(date_trunc('week', work_date) AS DATE) AS week_start, count(*) AS totes,
+       count(weight_fill) AS weighed_totes, avg(weight_fill) AS avg_weight_fill, avg(volume_fill) AS avg_volume_fill
+FROM fill GROUP BY ALL
+"""
