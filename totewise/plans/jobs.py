@@ -467,13 +467,13 @@ def new_pick_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_pick_history(spark: SparkSession, data_dir: str, archive_path: str) -> DataFrame:
-    """Append the run's pick list to the archive folder at ``archive_path``, then read it back.
+    """Append the run's pick list to the archive at ``archive_path`` (see ``writers.lay_out_archive``), then read it back.
 
     Only rows with a tote id whose (work date, product, tote id) is not yet
     archived are added; existing files are never rewritten.
     """
     writers.append_history(spark, archive_path, new_pick_rows(spark, data_dir), schemas.ARCHIVE_ROWS)
-    return spark.read.schema(schemas.ARCHIVE_ROWS).parquet(archive_path)
+    return writers.read_archive(spark, archive_path, schemas.ARCHIVE_ROWS).drop(writers.ARCHIVE_DAY)
 
 
 def replace_day_partition(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
