@@ -10,6 +10,7 @@ from totewise.functions import buddhist_work_date, lenient_decimal
 from totewise.operators import master
 from totewise.operators import feed
 from totewise.operators.numbering import number_rows
+from totewise.sources import tables
 from totewise.sources.tables import SchemaMismatch, read_pick_feed
 
 
@@ -103,3 +104,26 @@ def test_proposed_weights_take_the_commonest_and_the_smaller_on_a_tie(spark):
     got = {r.product_code: (r.proposed_weight_g and int(r.proposed_weight_g), r.lines, r.agreeing_lines)
            for r in master.propose_product_weights(products, lines).collect()}
     assert got == {"A ": (5, 5, 2), "B": (3, 1001, 1000), "C": (25000, 1, 1), "D": (None, 0, 0), "F": (None, 0, 0)}
+
+
+def test_ledger_spares_known_files_and_a_bad_new_file_still_fails(spark, tmp_path, monkeypatch):
+    feed, ledger = str(tmp_path / "feed"), str(tmp_path / "ledger")
+    monkeypatch.setattr(tables, "FOOTERS_AT_ONCE", 4)
+    looked_at = []
+    difference = tables.schema_difference
+    monkeypatch.setattr(tables, "schema_difference", lambda spark, file, schema: looked_at.append(file) or difference(spark, file, schema))
+    rows = spark.range(40).repartition(20).selectExpr("id AS line_id", *[f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}"
+                                                                    for f in schemas.PICK_FEED.fields[1:]])
+    rows.write.parquet(feed)
+    files = len(spark.read.parquet(feed).inputFiles())
+    for expected in (files, 0):
+        assert read_pick_feed(spark, feed, ledger=ledger).count() == 40
+        assert len(looked_at) == expected
+        looked_at.clear()
+    rows.limit(1).coalesce(1).write.mode("append").parquet(feed)
+    read_pick_feed(spark, feed, ledger=ledger)
+    assert len(looked_at) == 1
+    rows.limit(1).coalesce(1).drop("col3").write.mode("append").parquet(feed)
+    for _ in range(2):
+        with pytest.raises(SchemaMismatch, match="col3"):
+            read_pick_feed(spark, feed, ledger=ledger)

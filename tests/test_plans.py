@@ -41,8 +41,9 @@ def test_day_partitioned_archive_is_pruned(spark, tmp_path):
 
 
 @pytest.fixture
-def eager_splitting(spark):
+def eager_splitting(spark, monkeypatch):
     """Joins are not broadcast, and small partitions already count as skewed."""
+    monkeypatch.setattr(master, "BROADCAST_ROWS", 0)
     conf = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",

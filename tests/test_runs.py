@@ -3,10 +3,14 @@
 import datetime as dt
 import os
 
+import pytest
+
 from totewise.operators import picklist
 from totewise.plans import catalog, jobs
 from totewise.plans import fulfilment as ful
 from totewise.plans import receipts as sync
+from totewise.sources import writers
+from totewise.sources.tables import read_table
 
 
 def _rows(df, cols):
@@ -57,16 +61,51 @@ def _texts(df):
     return sorted(map(str, df.collect()))
 
 
-def test_catalog_run_writes_catalog_and_rejects_and_reruns_the_same(spark, sf_small, tmp_path):
-    out = catalog.CatalogOutputs(str(tmp_path / "catalog"), str(tmp_path / "rejected"))
+@pytest.fixture
+def catalog_tables(spark, sf_small, tmp_path):
+    """A catalog folder with the given entries."""
+    writers.replace_table(read_table(spark, sf_small, "catalog_entries"), str(tmp_path / "catalog"))
+    return catalog.CatalogTables(*(str(tmp_path / n) for n in ("catalog", "issued", "rejected")))
+
+
+def _files(path):
+    return {f: os.stat(os.path.join(path, f)).st_mtime_ns for f in os.listdir(path) if f.endswith(".parquet")}
+
+
+def test_catalog_run_appends_once_and_rewrites_no_file(spark, sf_small, catalog_tables):
     now = dt.datetime(2025, 10, 6, 12)
-    written = _texts(catalog.run_add_catalog(spark, sf_small, out, now))
+    submissions = read_table(spark, sf_small, "catalog_submissions")
+    old = _files(catalog_tables.catalog)
+    written = _texts(catalog.run_add_catalog(spark, submissions, catalog_tables, now))
     assert written == _texts(jobs.add_catalog_entries(spark, sf_small, now))
+    grown = _files(catalog_tables.catalog)
+    assert old.items() < grown.items()
     checked = jobs.validate_catalog_rows(spark, sf_small).filter("status != 'valid'")
-    assert _rows(spark.read.parquet(out.rejected), ["request_id", "status"]) == _rows(checked, ["request_id", "status"])
-    before = _folders(spark, out)
-    catalog.run_add_catalog(spark, sf_small, out, now)
-    assert _folders(spark, out) == before
+    assert _rows(spark.read.parquet(catalog_tables.rejected), ["request_id", "status"]) == _rows(checked, ["request_id", "status"])
+    again = catalog.run_add_catalog(spark, submissions, catalog_tables, now + dt.timedelta(days=1))
+    assert _texts(again) == written and _files(catalog_tables.catalog) == grown
+
+
+def test_catalog_run_stopped_between_its_writes_is_completed_with_the_same_ids(spark, sf_small, catalog_tables, monkeypatch):
+    now = dt.datetime(2025, 10, 6, 12)
+    submissions = read_table(spark, sf_small, "catalog_submissions").filter("request_id % 2 = 0")
+    append = writers.append_rows
+
+    def stop_at_the_catalog(rows, path, *more):
+        if path == catalog_tables.catalog:
+            raise RuntimeError("stopped")
+        append(rows, path, *more)
+
+    monkeypatch.setattr(writers, "append_rows", stop_at_the_catalog)
+    with pytest.raises(RuntimeError, match="stopped"):
+        catalog.run_add_catalog(spark, submissions, catalog_tables, now)
+    monkeypatch.setattr(writers, "append_rows", append)
+    every = read_table(spark, sf_small, "catalog_submissions")
+    entries = catalog.run_add_catalog(spark, every, catalog_tables, now + dt.timedelta(days=1))
+    issued = spark.read.parquet(catalog_tables.issued)
+    assert entries.count() == entries.select("id").distinct().count() == read_table(spark, sf_small, "catalog_entries").count() + issued.count()
+    first = issued.filter("request_id % 2 = 0").agg({"id": "max"}).first()[0]
+    assert issued.filter("request_id % 2 = 1").agg({"id": "min"}).first()[0] == first + 1
 
 
 def test_control_totals_show_a_row_lost_between_stages(spark):

@@ -45,17 +45,25 @@ def validate_catalog_rows(submissions: DataFrame) -> DataFrame:
             .withColumn("price_value", F.when(F.col("status") == "valid", as_price)))
 
 
-def new_catalog_rows(valid: DataFrame, start_id: Column, now: _dt.datetime | Column,
-                     default_image: str = config.DEFAULT_CATALOG_IMAGE) -> DataFrame:
-    """Valid submissions as catalog rows with ids ``start_id + 1, + 2, ...`` by submission order."""
+def with_new_ids(valid: DataFrame, start_id: Column) -> DataFrame:
+    """Valid submissions with ids ``start_id + 1, + 2, ...`` by submission order."""
     numbered = number_rows(valid, [F.col("submitted_at").asc(), F.col("request_id").asc()], "_seq")
-    created = now if isinstance(now, Column) else \
-        F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")
+    return numbered.withColumn("id", (start_id + F.col("_seq")).cast("int")).drop("_seq")
+
+
+def catalog_rows(identified: DataFrame, created: Column, default_image: str = config.DEFAULT_CATALOG_IMAGE) -> DataFrame:
+    """Valid submissions with an ``id`` as catalog rows; a missing image becomes the default one."""
     image = F.when(F.col("image_url").isNull() | (F.col("image_url") == ""), F.lit(default_image)) \
         .otherwise(F.col("image_url"))
-    return numbered.select((start_id + F.col("_seq")).cast("int").alias("id"), "name", "origin",
-                           F.col("price_value").alias("price"), image.alias("image_url"),
-                           created.alias("created_at"))
+    return identified.select("id", "name", "origin", F.col("price_value").alias("price"), image.alias("image_url"),
+                             created.alias("created_at"))
+
+
+def new_catalog_rows(valid: DataFrame, start_id: Column, now: _dt.datetime | Column,
+                     default_image: str = config.DEFAULT_CATALOG_IMAGE) -> DataFrame:
+    """Valid submissions as catalog rows with the ids after ``start_id``."""
+    created = now if isinstance(now, Column) else F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")
+    return catalog_rows(with_new_ids(valid, start_id), created, default_image)
 
 
 def append_catalog(catalog: DataFrame, submissions: DataFrame, now: _dt.datetime | Column,

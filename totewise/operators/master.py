@@ -152,16 +152,21 @@ def with_walk_position(joined: DataFrame) -> DataFrame:
             .drop("_lcode", "_best"))
 
 
+# Master rows (a few hundred bytes each) that every task may hold.
+BROADCAST_ROWS = 50_000
+
+
 def item_lookup(products: DataFrame, pick_locations: DataFrame) -> DataFrame:
-    """One stored row per product code (``_item``) with its master values and its walk position.
+    """One row per product code (``_item``) with its master values and its walk position.
 
-    A chain of two joins on the product code would share one shuffle, which keeps adaptive execution from
-    splitting a hot product; one join on this table does not.
+    Up to ``BROADCAST_ROWS`` master rows, the lookup is broadcast. A larger one is stored: a chain of two joins on the product code
+    would share one shuffle, which keeps adaptive execution from splitting a hot product; one join on a stored table does not.
     """
     master, location = product_lookup(products), location_lookup(pick_locations)
     both = (master.join(location, master["_pcode"] == location["_lcode"], "full")
             .withColumn("_item", F.coalesce("_pcode", "_lcode")).filter(F.col("_item").isNotNull()))
-    return stored(both, "items")
+    rows = products.select(F.lit(1)).unionAll(pick_locations.select(F.lit(1))).limit(BROADCAST_ROWS + 1).count()
+    return F.broadcast(both) if rows <= BROADCAST_ROWS else stored(both, "items")
 
 
 def attach_item(lines: DataFrame, items: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -160,23 +160,48 @@ def backfill_pick_list(pick_list: DataFrame, stores: DataFrame) -> DataFrame:
             .drop("_sid", "_sname"))
 
 
+STAGES = ["cleaned", "packable", "packed", "labelled", "pick_list"]
+UNITS = DecimalType(38, 2)
+
+
 def control_totals(lines: DataFrame, packed: DataFrame, labelled: DataFrame, listed: DataFrame) -> DataFrame:
     """Units at each stage of tote splitting; an empty stage gives 0.
 
     ``lines`` are eligible lines with ``status``. Every stage is summed from its
     own rows, so a loss between two stages shows as a difference.
     """
-    dec = "decimal(38,2)"
-    totals = {
-        "cleaned": (lines, F.col("pick_qty")),
-        "packable": (lines, F.when(F.col("status") == "packable", F.col("qty"))),
-        "packed": (packed, F.col("units")),
-        "labelled": (labelled, F.when(F.col("tote_code").isNotNull(), F.col("units"))),
-        "pick_list": (listed, F.col("pick_qty")),
-    }
-    sums = [rows.agg(F.coalesce(F.sum(units).cast(dec), F.lit(0).cast(dec)).alias("qty"))
-            .select(F.lit(stage).alias("stage"), "qty") for stage, (rows, units) in totals.items()]
-    return reduce(DataFrame.unionByName, sums)
+    def sums(rows: DataFrame, **units: Column) -> DataFrame:
+        """One row per stage, from one pass over ``rows``."""
+        total = {stage: F.coalesce(F.sum(qty).cast(UNITS), F.lit(0).cast(UNITS)) for stage, qty in units.items()}
+        stages = F.array(*[F.struct(F.lit(stage).alias("stage"), F.col(stage).alias("qty")) for stage in units])
+        return rows.agg(*[qty.alias(stage) for stage, qty in total.items()]).select(F.inline(stages))
+
+    parts = [sums(lines, cleaned=F.col("pick_qty"), packable=F.when(F.col("status") == "packable", F.col("qty"))),
+             sums(packed, packed=F.col("units")),
+             sums(labelled, labelled=F.when(F.col("tote_code").isNotNull(), F.col("units"))),
+             sums(listed, pick_list=F.col("pick_qty"))]
+    return reduce(DataFrame.unionByName, parts)
+
+
+class StageUnits:
+    """Control totals taken while the rows of each stage are written.
+
+    Observe the outermost rows of a write: their task results count once, also when executors are lost. Rows before a
+    shuffle could be counted again when their tasks are repeated.
+    """
+
+    def __init__(self) -> None:
+        self._observed: list[Observation] = []
+
+    def observe(self, rows: DataFrame, **units: Column) -> DataFrame:
+        """``rows``, with the units of the named stages summed when they are written."""
+        self._observed.append(Observation())
+        return rows.observe(self._observed[-1], *[F.sum(qty).cast(UNITS).alias(stage) for stage, qty in units.items()])
+
+    def totals(self, spark: SparkSession) -> DataFrame:
+        """The same rows as ``control_totals``; every observed table must have been written."""
+        found = {stage: qty for one in self._observed for stage, qty in one.get.items()}
+        return spark.createDataFrame([(stage, found[stage] or Decimal(0)) for stage in STAGES], f"stage string, qty {UNITS.simpleString()}")
 
 
 def daily_tote_needs(allocations: DataFrame) -> DataFrame:

@@ -52,10 +52,15 @@ class FulfilmentInputs:
         return master.item_lookup(self.products, self.pick_locations)
 
 
-def load_inputs(spark: SparkSession, data_dir: str, validate_feed: bool = True) -> FulfilmentInputs:
-    """Read the feed (schema-checked) and the master tables from one folder."""
+def load_inputs(spark: SparkSession, data_dir: str, validate_feed: bool = True, ledger: str | None = None) -> FulfilmentInputs:
+    """Read the feed (schema-checked) and the master tables from one folder.
+
+    Feed files that passed the check are remembered in ``ledger``, by default below the shared checkpoint folder.
+    """
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    ledger = ledger or (f"{shared.rstrip('/')}/checked-feed-files" if shared else None)
     return FulfilmentInputs(
-        feed=read_pick_feed(spark, table_path(data_dir, "pick_feed"), validate=validate_feed),
+        feed=read_pick_feed(spark, table_path(data_dir, "pick_feed"), validate=validate_feed, ledger=ledger),
         routes=read_table(spark, data_dir, "routes"),
         products=read_table(spark, data_dir, "products"),
         slots=read_table(spark, data_dir, "slots"),
@@ -168,11 +173,14 @@ def rejected_lines_by_reason(rejected: DataFrame) -> DataFrame:
 
 
 def stage_totals(inp: FulfilmentInputs, profile: str | ToteProfile = "1") -> DataFrame:
-    """Units after cleaning, after the packable check, packed, labelled and listed, each summed from its own rows."""
-    lines = enrich(feed_ops.annotate_feed(inp.feed, inp.routes), inp, profile)
-    packed = stored(allocations(inp, profile), "allocations")
+    """Units after cleaning, after the packable check, packed, labelled and listed, each summed from its own rows.
+
+    Allocations are packed and stored once, with only the columns that the sums need.
+    """
+    packed = stored(allocations(inp, profile, carry=[]).select(*picklist.TOTE, "units"), "allocations")
     coded = picklist.build_tote_code(packed)
-    return picklist.control_totals(lines.filter("eligible"), packed, coded, picklist.build_pick_list(coded))
+    listed = coded.withColumnRenamed("units", "pick_qty")
+    return picklist.control_totals(enriched_lines(inp, profile), packed, coded, listed)
 
 
 @dataclass
@@ -192,16 +200,23 @@ def run_split_totes(spark: SparkSession, inp: FulfilmentInputs, out: SplitOutput
     """Run tote splitting and write all of its outputs; returns the pick list as written.
 
     The feed is typed and joined to the masters once; that table and the packed
-    allocations are stored, and every output is derived from them. Of the pick
+    allocations are stored, and every output is derived from them. The control totals are
+    observed while each stage is written, so they read nothing again. Of the pick
     list only the days it covers are replaced. Products that the master and
     ``out.products`` both lack are added there. A rerun gives the same folders.
     """
     p = tote_profile(profile)
-    checked = stored(enrich(feed_ops.annotate_feed(inp.feed, inp.routes), inp, p), "lines")
-    eligible = checked.filter("eligible")
-    packable = eligible.filter(F.col("status") == "packable")
-    packed = stored(packing.pack_totes(packable, p), "allocations")
-    listed = stored(picklist.backfill_pick_list(pick_rows(packed), feed_ops.store_directory(eligible)), "pick-list")
+    units = picklist.StageUnits()
+    checked = enrich(feed_ops.annotate_feed(inp.feed, inp.routes), inp, p)
+    is_packable = F.col("eligible") & (F.col("status") == "packable")
+    checked = stored(units.observe(checked, cleaned=F.when(F.col("eligible"), F.col("pick_qty")),
+                                   packable=F.when(is_packable, F.col("qty"))), "lines")
+    eligible, packable = checked.filter("eligible"), checked.filter(is_packable)
+    packed = stored(units.observe(packing.pack_totes(packable, p), packed=F.col("units")), "allocations")
+    coded = pick_rows(packed)
+    coded = stored(units.observe(coded, labelled=F.when(F.col("tote_code").isNotNull(), F.col("pick_qty"))), "coded")
+    listed = picklist.backfill_pick_list(coded, feed_ops.store_directory(eligible))
+    listed = stored(units.observe(listed, pick_list=F.col("pick_qty")), "pick-list")
     writers.replace_partitions(listed.drop("matched", "master_bin", "master_name", "weight_g",
                                            "master_width", "master_length", "master_height"),
                                out.pick_list, ["work_date"])
@@ -209,7 +224,6 @@ def run_split_totes(spark: SparkSession, inp: FulfilmentInputs, out: SplitOutput
     writers.append_new_rows(master.new_products(inp.products, eligible), out.products, "product_code")
     slots = stored(master.assign_slot_products(inp.slots, feed_ops.drop_header_rows(inp.feed)), "slots")
     writers.replace_table(slots, out.slots)
-    totals = picklist.control_totals(eligible, packed, picklist.build_tote_code(packed), listed)
-    writers.replace_table(totals, out.control_totals)
+    writers.replace_table(units.totals(spark), out.control_totals)
     writers.replace_table(packing.oversize_units(packable, p), out.oversize)
     return listed
