@@ -109,22 +109,17 @@ def with_master_values(joined: DataFrame) -> DataFrame:
         fallback = feed if feed is not None else F.lit(None)
         return F.when(matched, F.col(f"m_{master}")).otherwise(fallback)
 
-    out = (joined
-           .withColumn("matched", matched)
-           .withColumn("feed_width", F.col("width"))
-           .withColumn("feed_length", F.col("length"))
-           .withColumn("feed_height", F.col("height"))
-           .withColumn("weight_g", pick("weight_g", F.col("feed_weight_g")).cast(DecimalType(18, 3)))
-           .withColumn("width", pick("width", F.col("feed_width")))
-           .withColumn("length", pick("length", F.col("feed_length")))
-           .withColumn("height", pick("height", F.col("feed_height")))
-           .withColumn("barcode", pick("barcode", None).cast("string"))
-           .withColumn("category", pick("category", None).cast("string"))
-           .withColumn("qty_small", pick("qty_small", None).cast("int"))
-           .withColumn("qty_large", pick("qty_large", None).cast("int"))
-           .withColumn("master_bin", pick("default_bin", None).cast("string"))
-           .withColumn("master_name", pick("product_name", None).cast("string")))
-    return out.drop(*[c for c in out.columns if c.startswith("m_")], "_pcode")
+    # One step for all columns: every step analyses the whole plan again.
+    out = joined.withColumns({
+        "matched": matched,
+        "feed_width": F.col("width"), "feed_length": F.col("length"), "feed_height": F.col("height"),
+        "weight_g": pick("weight_g", F.col("feed_weight_g")).cast(DecimalType(18, 3)),
+        "width": pick("width", F.col("width")), "length": pick("length", F.col("length")),
+        "height": pick("height", F.col("height")),
+        "barcode": pick("barcode", None).cast("string"), "category": pick("category", None).cast("string"),
+        "qty_small": pick("qty_small", None).cast("int"), "qty_large": pick("qty_large", None).cast("int"),
+        "master_bin": pick("default_bin", None).cast("string"), "master_name": pick("product_name", None).cast("string")})
+    return out.drop(*[f"m_{c}" for c in PRODUCT_FIELDS], "_pcode")
 
 
 def location_lookup(pick_locations: DataFrame) -> DataFrame:
@@ -145,11 +140,10 @@ def attach_pick_location(lines: DataFrame, pick_locations: DataFrame) -> DataFra
 
 def with_walk_position(joined: DataFrame) -> DataFrame:
     """The columns of ``attach_pick_location`` for lines already joined to ``location_lookup`` rows."""
-    return (joined
-            .withColumn("loc", F.coalesce(F.col("_best._loc"), F.lit("1")))
-            .withColumn("zone", F.coalesce(F.col("_best.zone"), F.lit(999)))
-            .withColumn("n_locations", F.coalesce(F.col("n_locations"), F.lit(0)).cast("bigint"))
-            .drop("_lcode", "_best"))
+    return joined.withColumns({
+        "loc": F.coalesce(F.col("_best._loc"), F.lit("1")),
+        "zone": F.coalesce(F.col("_best.zone"), F.lit(999)),
+        "n_locations": F.coalesce(F.col("n_locations"), F.lit(0)).cast("bigint")}).drop("_lcode", "_best")
 
 
 # Master rows (a few hundred bytes each) that every task may hold.
@@ -185,10 +179,9 @@ def derive_unit_load(lines: DataFrame, profile: str | ToteProfile = "1") -> Data
     p = tote_profile(profile)
     count = F.coalesce(F.col(p.units_column), F.lit(1))
     volume = F.round(F.lit(p.volume_cap_e7).cast("decimal(20,0)") / count, 0)
-    return (lines
-            .withColumn("unit_weight_g", F.round(F.col("weight_g"), 0).cast("bigint"))
-            .withColumn("volume_e7",
-                        F.when(F.col("matched") & (count != 0), volume.cast("bigint"))))
+    return lines.withColumns({
+        "unit_weight_g": F.round(F.col("weight_g"), 0).cast("bigint"),
+        "volume_e7": F.when(F.col("matched") & (count != 0), volume.cast("bigint"))})
 
 
 def packable_status() -> Column:
@@ -209,10 +202,9 @@ def split_packable_lines(lines: DataFrame) -> DataFrame:
     checked in a fixed order and the first failure wins.
     """
     store = F.col("store_id")
-    return (lines
-            .withColumn("qty", F.col("pick_qty").try_cast("int"))
-            .withColumn("store_no", F.when(integer_text(store), F.trim(store).try_cast("int")))
-            .withColumn("status", packable_status()))
+    typed = lines.withColumns({"qty": F.col("pick_qty").try_cast("int"),
+                               "store_no": F.when(integer_text(store), F.trim(store).try_cast("int"))})
+    return typed.withColumn("status", packable_status())
 
 
 def products_missing_load_data(products: DataFrame, lines: DataFrame) -> DataFrame:

@@ -142,8 +142,7 @@ def pack_totes(packable: DataFrame, profile: str | ToteProfile = "1",
              .when(F.col("_j") < F.col("_fresh"), F.col("_per"))
              .otherwise(F.col("_last")))
     return (expanded
-            .withColumn("tote_no", (F.col("_open") + F.col("_j")).cast("int"))
-            .withColumn("units", units.cast("int"))
+            .withColumns({"tote_no": (F.col("_open") + F.col("_j")).cast("int"), "units": units.cast("int")})
             .drop("_day", "_open", "_k", "_per", "_fresh", "_last", "_j"))
 
 

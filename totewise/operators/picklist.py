@@ -146,18 +146,12 @@ def backfill_pick_list(pick_list: DataFrame, stores: DataFrame) -> DataFrame:
 
     directory = stores.select(F.col("store_id").alias("_sid"), F.col("store_name").alias("_sname"))
     joined = pick_list.join(directory, rtrim_blanks(pick_list["store_id"]) == directory["_sid"], "left")
-    return (joined
-            .withColumn("unit_weight_kg",
-                        fill("unit_weight_kg", (F.col("weight_g") / F.lit(1000)).cast(DecimalType(19, 4))))
-            .withColumn("width", fill("width", F.col("master_width")))
-            .withColumn("length", fill("length", F.col("master_length")))
-            .withColumn("height", fill("height", F.col("master_height")))
-            .withColumn("barcode", fill("barcode", F.col("barcode")))
-            .withColumn("category", fill("category", F.col("category")))
-            .withColumn("bin_loc", fill("bin_loc", F.col("master_bin")))
-            .withColumn("product_name", fill("product_name", F.col("master_name")))
-            .withColumn("store_name", F.coalesce(F.col("store_name"), F.col("_sname")))
-            .drop("_sid", "_sname"))
+    return joined.withColumns({
+        "unit_weight_kg": fill("unit_weight_kg", (F.col("weight_g") / F.lit(1000)).cast(DecimalType(19, 4))),
+        "width": fill("width", F.col("master_width")), "length": fill("length", F.col("master_length")),
+        "height": fill("height", F.col("master_height")), "bin_loc": fill("bin_loc", F.col("master_bin")),
+        "product_name": fill("product_name", F.col("master_name")),
+        "store_name": F.coalesce(F.col("store_name"), F.col("_sname"))}).drop("_sid", "_sname")
 
 
 STAGES = ["cleaned", "packable", "packed", "labelled", "pick_list"]

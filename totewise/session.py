@@ -56,9 +56,14 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
 
 
 def shared_path(spark: SparkSession, name: str) -> str:
-    """A fresh path below ``spark.checkpoint.dir``; a temporary folder is set only if that is unset."""
+    """A fresh path below ``spark.checkpoint.dir``, which executors and driver share.
+
+    If that is unset, a temporary folder is set for a local master; on a cluster each machine would see only its own.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="totewise-")
         ensure_checkpoint_dir(spark, root)
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
