@@ -2,39 +2,17 @@
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from totewise.session import ensure_checkpoint_dir
+from totewise.session import shared_path, stored
+
+__all__ = ["broadcast_if_small", "shared_path", "stored", "uniform"]
 
 # Rows of a few short columns that may be copied to every executor.
 BROADCAST_ROWS = 200_000
 
 
-def shared_path(spark: SparkSession, name: str) -> str:
-    """A fresh path below ``spark.checkpoint.dir``; a temporary folder is set only if that is unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="totewise-")
-        ensure_checkpoint_dir(spark, root)
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once and return it as read back.
-
-    The result has no lineage to recompute after a lost executor, is evaluated once however often it
-    is used, and joins on it come straight from a shuffle, so that adaptive execution can split hot
-    keys. The files live in the checkpoint folder and are cleaned with it.
-    """
-    path = shared_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a stored table for broadcast if it has at most ``max_rows`` rows; else leave the join to Spark."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -156,13 +156,12 @@ def marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def count_followers(training: DataFrame, depth: int, contexts: DataFrame, shorter: DataFrame) -> DataFrame:
-    """(key, context, word, last, shorter, n) for contexts of ``depth`` words and the words that follow them often enough.
+    """(context, word, n) for contexts of ``depth`` words and the words that follow them often enough.
 
-    ``shorter`` is the key without the context's first word. Marks of the given contexts and shorter keys spare counting
+    ``shorter`` is the key of a follower without its first word. Marks of the given contexts and shorter keys spare counting
     most of what is rare; what passes them by chance has to be dropped by a join.
     """
     shared = training.sparkSession.sparkContext.broadcast((marks(contexts), marks(shorter)))
-    names = ["key", "context", "word", "last", "shorter"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, followed = shared.value
@@ -172,15 +171,30 @@ def count_followers(training: DataFrame, depth: int, contexts: DataFrame, shorte
                 before = contexts_of(tokens, bounds, depth)
                 less = extended(before[-2], tokens) if depth > 1 else tokens
                 use = np.flatnonzero((before[-1] != 0) & marked(wanted, before[-1]) & marked(followed, less))
-                key, first, n = np.unique(extended(before[-1][use], tokens[use]), return_index=True, return_counts=True)
+                _, first, n = np.unique(extended(before[-1][use], tokens[use]), return_index=True, return_counts=True)
                 at = use[first]
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(x.view(np.int64)) for x in (key, before[-1][at], tokens[at], before[0][at], less[at])),
-                     pa.array(n)], [*names, "n"])
+                    [pa.array(before[-1][at].view(np.int64)), pa.array(tokens[at].view(np.int64)), pa.array(n)],
+                    ["context", "word", "n"])
 
-    return (training.select("text").mapInArrow(run, ", ".join(f"{c} long" for c in [*names, "n"]))
-            .groupBy("key").agg(*[F.first(c).alias(c) for c in names[1:]], F.sum("n").alias("n"))
-            .filter(F.col("n") >= LEAST_ENTRY))
+    return (training.select("text").mapInArrow(run, "context long, word long, n long")
+            .groupBy("context", "word").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_ENTRY))
+
+
+def with_keys(followers: DataFrame) -> DataFrame:
+    """Followers with ``key``, for context and word, and ``shorter``, the same without the context's first word.
+
+    ``rest`` is the key of the context without its first word; it is null for contexts of one word.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, word, rest = (batch[c].fill_null(0).to_numpy().view(np.uint64) for c in ("context", "word", "rest"))
+            alone = batch["rest"].is_null().to_numpy(zero_copy_only=False)
+            shorter = np.where(alone, word, extended(rest, word))
+            yield (batch.drop_columns(["rest"]).append_column("key", pa.array(extended(context, word).view(np.int64)))
+                   .append_column("shorter", pa.array(shorter.view(np.int64))))
+
+    return followers.mapInArrow(run, followers.drop("rest").schema.add("key", "long").add("shorter", "long"))
 
 
 def fit(training: DataFrame, max_depth: int = MAX_DEPTH) -> Tree:
@@ -194,17 +208,17 @@ def fit(training: DataFrame, max_depth: int = MAX_DEPTH) -> Tree:
     tree = Tree(counts, total, distinct, None, None)
     end = int(END.view(np.int64))
     level = counts.filter(F.col("n") >= LEAST_ENTRY).select(
-        F.col("word").alias("key"), "word", "n", F.log10((F.col("n") + 0.5) / F.lit(tree.floor)).alias("root"),
+        F.col("word").alias("key"), "word", F.lit(None).cast("long").alias("shorter"), "n", F.log10((F.col("n") + 0.5) / F.lit(tree.floor)).alias("root"),
         F.lit(0.0).alias("gain"))
     for depth in range(1, max_depth + 1):
         contexts = level.filter((F.col("n") >= LEAST_STATE) & (F.col("word") != end)).select(
-            F.col("key").alias("context"), F.col("n").alias("size"))
+            F.col("key").alias("context"), F.col("word").alias("last"), F.col("shorter").alias("rest"), F.col("n").alias("size"))
         above = level.select(F.col("key").alias("shorter"), "root", F.col("gain").alias("above"))
         parent = F.pow(F.lit(10.0), F.col("root") + F.col("above"))
         expected = F.col("size") * F.col("parent")
         followers = stored(
-            count_followers(training, depth, contexts.select("context"), above.select("shorter"))
-            .join(contexts, "context").join(above, "shorter").withColumn("parent", parent)
+            with_keys(count_followers(training, depth, contexts.select("context"), above.select("shorter")).join(contexts, "context"))
+            .join(above, "shorter").withColumn("parent", parent)
             .withColumn("own", (F.col("n") + PRIOR * F.col("parent")) / (F.col("size") + PRIOR))
             .withColumn("departs", 2 * (F.col("n") * F.log(F.col("n") / expected) - F.col("n") + expected) > DIVERGENCE),
             "followers")
@@ -212,7 +226,7 @@ def fit(training: DataFrame, max_depth: int = MAX_DEPTH) -> Tree:
         states = stored(followers.filter("departs").groupBy("context").agg(
             F.first("last").alias("last"), F.log10(rest("own") / rest("parent")).alias("scale")), "states")
         level = stored(followers.join(states.select("context", "scale"), "context", "left").select(
-            "key", "context", "word", "last", "n", "root", "departs",
+            "key", "context", "word", "last", "shorter", "n", "root", "departs",
             F.when(F.col("departs"), F.log10("own") - F.col("root"))
             .otherwise(F.col("above") + F.coalesce("scale", F.lit(0.0))).alias("gain")), "level")
         entries = level.filter("departs").select("key", "context", "word", "last", "gain")
