@@ -9,10 +9,12 @@ place that may be wrong, made of its other places, and all such pairs share a ke
 Documents with equal sets form a class and are compared once. Sharing keys makes candidates; full sets confirm them:
 
 1. every class is compared with one other, picked from the keys they share;
-2. classes that share a key but are not connected yet are compared through their closest pairs, judged by longer signatures;
-3. classes that are still apart are compared pair by pair, if their longer signatures are close enough.
+2. every class that shares a key with one it is not connected to yet is compared with the closest of these;
+3. classes that are still apart are compared pair by pair, unless their sketches show that they differ too much.
 
-So a group of many near copies costs a few comparisons each, and no link that could join two groups is left out.
+A sketch holds for each of 2,048 bits whether an odd number of shingles fall on it. Two sketches never differ in more bits than
+the sets differ in shingles, so they can rule out a link without losing one. So a group of many near copies costs a few
+comparisons each, even if many of them are just below the threshold, and no link that could join two groups is left out.
 """
 
 from __future__ import annotations
@@ -26,18 +28,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .hashing import LOWER_CASED, in_parts, mixed, spans
-from .storage import stored
+from .storage import broadcast_if_small, stored
 
 PLACES = 64
 CHUNKS = 12
 CHUNK_EDGES = np.linspace(0, PLACES, CHUNKS + 1).astype(int)
 SHINGLES_AT_ONCE = 8192
-# Of 256 values, two sets with similarity 0.8 differ in 51 on average, and in over 96 for fewer than one pair in
-# ten thousand million, which is far less than sharing no key.
-LONG_PLACES = 256
-MOST_LONG_DIFFERENCES = 96
-
-_numbers = np.random.default_rng(11).integers(1, 1 << 63, (2, LONG_PLACES), np.uint64)
+SKETCH_BITS = 2048
+# Chance bounds for texts so long that many shingles share a bit: fewer than one similar pair in a thousand million is beyond them.
+SKETCH_MARGIN = 7 * np.sqrt(SKETCH_BITS) / 2
+MOST_DIFFERENCES = 36
+# A key with more members is compared in blocks of about so many, so that no task holds a whole large key.
+BLOCK_MEMBERS = 8192
+# So many ids of 8 bytes may be copied to every executor to pick the sets that a comparison needs.
+PICKED_SETS = 2_000_000
+
+_numbers = np.random.default_rng(11).integers(1, 1 << 63, (2, PLACES), np.uint64)
 FACTOR, SHIFT = _numbers[0] | np.uint64(1), _numbers[1]
 
 
@@ -51,15 +57,28 @@ def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
     return np.unique(shingles)
 
 
-def signature(shingles: np.ndarray, places: int = PLACES) -> np.ndarray:
+def signature(shingles: np.ndarray) -> np.ndarray:
     """The lowest 8 bits of the smallest value that each hash function takes on the set."""
-    least = np.full(places, np.iinfo(np.uint64).max, np.uint64)
+    least = np.full(PLACES, np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(shingles), SHINGLES_AT_ONCE):
-        part = shingles[at:at + SHINGLES_AT_ONCE, None] * FACTOR[:places] + SHIFT[:places]
+        part = shingles[at:at + SHINGLES_AT_ONCE, None] * FACTOR + SHIFT
         least = np.minimum(least, part.min(axis=0))
     return (mixed(least) & np.uint64(0xFF)).astype(np.uint8)
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each bit, whether an odd number of shingles fall on it."""
+    on_bit = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits(on_bit & 1)
+
+
+def most_bits_apart(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """In how many bits the sketches of two linked sets may differ, by the sum of their sizes."""
+    shingles = sizes * (100 - percent) / (100 + percent)
+    expected = SKETCH_BITS / 2 * (1 - np.exp(-2 * shingles / SKETCH_BITS))
+    return np.minimum(shingles, expected + SKETCH_MARGIN)
+
+
 def signature_keys(signatures: np.ndarray) -> np.ndarray:
     """64 keys per signature: for each chunk and each of its places, a hash of the chunk's other places."""
     keys = np.empty(signatures.shape, np.uint64)
@@ -124,15 +143,15 @@ def shared_keys(classes: DataFrame) -> DataFrame:
 
 
 def apart_rows(keys: DataFrame, components: DataFrame) -> DataFrame:
-    """Members of keys that more than one component shares, with the key's largest component (``main``) and a member
-    picked from the key by hash (``pick``: its id and component)."""
+    """Members of keys that more than one component shares, with the key's largest component (``main``), its number of
+    ``members``, and one picked from them by hash (``pick``: its id and component)."""
     rows = stored(keys.select("key", "place", "member").join(components, "member"), "rows")
     own = F.struct("member", "component")
     counts = rows.groupBy("key", "component").agg(
         F.count("*").alias("n"), F.min(F.struct(F.xxhash64("member"), own.alias("own"))).alias("pick"))
     several = (counts.groupBy("key").agg(F.max_by("component", "n").alias("main"), F.min("pick").alias("pick"),
-                                         F.count("*").alias("n"))
-               .filter("n > 1").select("key", "main", F.col("pick.own").alias("pick")))
+                                         F.count("*").alias("components"), F.sum("n").alias("members"))
+               .filter("components > 1").select("key", "main", "members", F.col("pick.own").alias("pick")))
     return stored(rows.join(stored(several, "several"), "key"), "apart")
 
 
@@ -144,50 +163,61 @@ def one_try_each(apart: DataFrame) -> DataFrame:
             .withColumn("_rank", F.row_number().over(most)).filter("_rank = 1").select("a", "b"))
 
 
-def all_tries(apart: DataFrame, sets: DataFrame, closest: bool) -> DataFrame:
-    """All pairs (a, b) of different components that share a key and whose long signatures are close enough;
-    with ``closest``, only the closest pair of each member with each other component.
+def all_tries(apart: DataFrame, sets: DataFrame, percent: int, closest: bool) -> DataFrame:
+    """All pairs (a, b) of different components that share a key and whose sketches do not rule out a link; with ``closest``,
+    only the closest one of each member outside the key's largest component.
 
-    Reads the rows key by key and holds the signatures of one key at a time. A pair that shares several keys is
-    looked at under the first of them only.
+    A task holds the sketches of one key at a time, or of two blocks of a large key. A pair that shares several keys
+    is looked at under the first of them only.
     """
 
-    def pairs_of(member: np.ndarray, component: np.ndarray, main: int, place: int,
-                 found: np.ndarray) -> Iterator[np.ndarray]:
+    def pairs_of(rows: pa.Table) -> Iterator[np.ndarray]:
+        member, component, size, block = (rows[c].to_numpy() for c in ("member", "component", "size", "block"))
+        main, place, two_blocks = (rows[c][0].as_py() for c in ("main", "place", "two_blocks"))
+        signatures = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(-1, PLACES)
+        sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(rows), -1)
         for at in np.flatnonzero(component != main):
-            others = np.flatnonzero((component != component[at]) & ((component == main) | (component < component[at])))
-            others = others[first_shared_place(found[others, :PLACES] != found[at, :PLACES]) == place]
-            wrong = np.count_nonzero(found[others] != found[at], axis=1)
-            if closest:
-                order = np.argsort(wrong, kind="stable")
-                order = order[np.unique(component[others[order]], return_index=True)[1]]
-                others, wrong = others[order], wrong[order]
-            others = others[wrong <= MOST_LONG_DIFFERENCES]
+            other = component != component[at]
+            if not closest:
+                other &= (component == main) | (component < component[at])
+            if two_blocks:
+                other &= block != block[at]
+            others = np.flatnonzero(other)
+            bits = np.bitwise_count(sketches[others] ^ sketches[at]).sum(axis=1, dtype=np.int64)
+            near = bits <= most_bits_apart(size[others] + size[at], percent)
+            others, bits = others[near], bits[near]
+            differs = signatures[others] != signatures[at]
+            first = (first_shared_place(differs) == place) & (np.count_nonzero(differs, axis=1) <= MOST_DIFFERENCES)
+            others, bits = others[first], bits[first]
+            if closest and len(others):
+                others = others[[np.argmin(bits)]]
             yield np.stack((np.full(len(others), member[at]), member[others]), axis=1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in _with_end(batches):
             held += [batch] if batch is not None else []
-            rows = pa.Table.from_batches(held).combine_chunks() if held else None
+            rows = pa.Table.from_batches(held) if held else None
             if rows is None or len(rows) == 0:
                 continue
-            key = rows["key"].to_numpy()
-            edges = np.flatnonzero(np.diff(key)) + 1
-            whole = len(key) if batch is None else (edges[-1] if len(edges) else 0)
-            if whole:
-                member, component, main, place = (
-                    rows[c].to_numpy() for c in ("member", "component", "main", "place"))
-                found = np.frombuffer(b"".join(rows["long_signature"].to_pylist()), np.uint8).reshape(-1, LONG_PLACES)
-                starts = [0, *edges[edges < whole]]
-                out = [x for a, b in zip(starts, [*starts[1:], whole])
-                       for x in pairs_of(member[a:b], component[a:b], main[a], place[a], found[a:b])]
-                pairs = np.unique(np.sort(np.concatenate(out), axis=1), axis=0) if out else np.zeros((0, 2), np.int64)
+            group = rows["group"].to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(group)) + 1), *([len(group)] if batch is None else [])]
+            out = [x for a, b in zip(edges[:-1], edges[1:]) for x in pairs_of(rows.slice(a, b - a))]
+            if out:
+                pairs = np.unique(np.sort(np.concatenate(out), axis=1), axis=0)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 1]), pa.array(pairs[:, 0])], ["a", "b"])
-            held = rows.slice(whole).to_batches()
+            held = rows.slice(edges[-1]).to_batches()
 
-    rows = apart.select("key", "place", "member", "component", "main").join(sets.select("member", "long_signature"), "member")
-    return (rows.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long").distinct())
+    blocks = F.ceil(F.col("members") / BLOCK_MEMBERS)
+    pair_of_blocks = [F.least("block", "with"), F.greatest("block", "with")]
+    rows = (apart.select("key", "place", "member", "component", "main", blocks.alias("blocks"),
+                         F.pmod(F.xxhash64("member"), blocks).alias("block"))
+            .join(sets.select("member", "size", "signature", "sketch"), "member")
+            .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .withColumn("group", F.when(F.col("blocks") == 1, F.col("key")).otherwise(F.xxhash64("key", *pair_of_blocks)))
+            .withColumn("two_blocks", F.col("block") != F.col("with"))
+            .drop("key", "blocks", "with"))
+    return (rows.repartition("group").sortWithinPartitions("group").mapInArrow(run, "a long, b long").distinct())
 
 
 def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -198,6 +228,9 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 
 def confirmed(pairs_: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of which ``100 * intersection >= percent * union`` holds on the full sets."""
+    pairs_ = stored(pairs_, "pairs")
+    picked = stored(pairs_.select(F.explode(F.array("a", "b")).alias("member")).distinct(), "picked")
+    sets = sets.join(broadcast_if_small(picked, PICKED_SETS), "member", "left_semi")
     left = sets.select(F.col("member").alias("a"), F.col("shingles").alias("_a"))
     right = sets.select(F.col("member").alias("b"), F.col("shingles").alias("_b"))
     sizes = F.size("_a") + F.size("_b")
@@ -265,7 +298,7 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     components = merged(components, confirmed(one_try_each(apart), sets, percent))
     for closest in (True, False):
         apart = apart_rows(apart, components)
-        components = merged(components, confirmed(all_tries(apart, sets, closest), sets, percent))
+        components = merged(components, confirmed(all_tries(apart, sets, percent, closest), sets, percent))
 
     smallest = stored(components.groupBy("component").agg(F.min("member").alias("component_id")), "smallest")
     whole = (classes.select("digest", "member").join(components, "member", "left").join(smallest, "component", "left")
@@ -278,7 +311,7 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def full_sets(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
-    """(member, shingles, long_signature) of whole texts, one row per id."""
+    """(member, shingles, their number ``size``, signature, sketch) of whole texts, one row per id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -288,11 +321,12 @@ def full_sets(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -
                         for a, b in zip(found.bounds[:-1], found.bounds[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [rows["member"], pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64())),
-                     pa.array([signature(x, LONG_PLACES).tobytes() for x in sets], pa.binary())],
-                    ["member", "shingles", "long_signature"])
+                     pa.array(map(len, sets), pa.int64()), pa.array([signature(x).tobytes() for x in sets], pa.binary()),
+                     pa.array([sketch(x).tobytes() for x in sets], pa.binary())],
+                    ["member", "shingles", "size", "signature", "sketch"])
 
     return (docs.select(F.col(id_col).cast("long").alias("member"), F.col(text_col).alias("text"))
-            .mapInArrow(run, "member long, shingles array<long>, long_signature binary").dropDuplicates(["member"]))
+            .mapInArrow(run, "member long, shingles array<long>, size long, signature binary, sketch binary").dropDuplicates(["member"]))
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
