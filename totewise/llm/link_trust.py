@@ -2,9 +2,9 @@
 
 Rules name hosts (with all their subdomains) and path prefixes to allow or block; the longest that fits decides. Pages without a
 rule are judged by their host. Hosts with allowed pages are seeds of trust, which a personalised PageRank
-passes along links. Distrust passes against the links: it is the chance that PageRank's random reader, starting at a host, meets a
+passes along links. A host's trust is the share of its plain PageRank that comes from these seeds, between 0 and 1. Distrust passes against the links: it is the chance that PageRank's random reader, starting at a host, meets a
 blocked page. It depends on where a host links to, not on how many others link there too. A host is blocked if its
-distrust exceeds its trust by a limit.
+distrust exceeds its trust by a limit. Both are worked out until they settle, however long the chains of links are.
 
 The graph has an edge for every pair of hosts that a page links, and one each way between a host and its parent domain, unless that is a
 top-level domain or stands above several sites.
@@ -12,6 +12,8 @@ top-level domain or stands above several sites.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from .storage import stored
 
 # So many turns run as one plan before the scores are written.
 TURNS_PER_TABLE = 3
+# Scores have settled if none changes by more in these turns; what is left to come is then at most twice as much.
+SETTLED = 0.02
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINK = r"""(?i)(?:href|src)\s*=\s*["']?\s*(https?://[^"'\s>]+)"""
 
@@ -63,44 +67,62 @@ def host_edges(links: DataFrame, hosts: DataFrame) -> DataFrame:
     return both.filter("src != dst AND src != '' AND dst != ''").distinct()
 
 
-def spread(seeds: DataFrame, edges: DataFrame, damping: float, turns: int) -> DataFrame:
-    """Personalised PageRank: (host, score). Each turn a host keeps its seed share and passes ``damping`` of its score on,
-    in equal parts; a host without links keeps it. Scores add up to the sum of all seeds."""
+def settled(scores: DataFrame, turn: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``scores`` (host, score and others) after as many turns as it takes until no score changes any more."""
+    while True:
+        new = scores
+        for _ in range(TURNS_PER_TABLE):
+            new = turn(new)
+        new = stored(new, "scores")
+        before = scores.select("host", F.col("score").alias("_before"))
+        change = new.join(before, "host").agg(F.max(F.abs(F.col("score") - F.col("_before")))).first()[0]
+        if change is None or change <= SETTLED:
+            return new
+        scores = new
+
+
+def trust_share(seeds: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """(host, score): the share of each host's PageRank that comes from trusted seeds.
+
+    Two PageRanks run side by side, one from ``seed`` and one from all hosts alike. Each turn a host keeps its seed and passes
+    ``damping`` of its rank on, in equal parts; a host without links keeps it.
+    """
     seeds = stored(seeds, "seeds")
     alone = seeds.join(edges, seeds["host"] == edges["src"], "left_anti").select(
         F.col("host").alias("src"), F.col("host").alias("dst"))
     edges = edges.union(alone)
     out = edges.groupBy("src").agg(F.count("*").alias("links"))
     edges = stored(edges.join(out, "src"), "edges")
-    scores = seeds.select("host", F.col("seed").alias("score"))
-    for turn in range(1, turns + 1):
-        passed = (edges.join(scores, edges["src"] == scores["host"])
-                  .groupBy("dst").agg(F.sum(F.col("score") / F.col("links")).alias("passed")))
-        scores = (seeds.join(passed, seeds["host"] == passed["dst"], "left").select("host", (
-            (1 - damping) * F.col("seed") + damping * F.coalesce("passed", F.lit(0.0))).alias("score")))
-        if turn % TURNS_PER_TABLE == 0 or turn == turns:
-            scores = stored(scores, "scores")
-    return scores
-
-
-def chance_to_meet(seeds: DataFrame, edges: DataFrame, damping: float, turns: int) -> DataFrame:
+
+    def turn(scores: DataFrame) -> DataFrame:
+        passed = (edges.join(scores, edges["src"] == scores["host"]).groupBy("dst")
+                  .agg(*[F.sum(F.col(rank) / F.col("links")).alias(f"_{rank}") for rank in ("trusted", "plain")]))
+        kept = lambda seed, rank: (1 - damping) * seed + damping * F.coalesce(rank, F.lit(0.0))
+        return (seeds.join(passed, seeds["host"] == passed["dst"], "left")
+                .select("host", kept(F.col("seed"), "_trusted").alias("trusted"), kept(F.lit(1.0), "_plain").alias("plain"))
+                .withColumn("score", F.col("trusted") / F.col("plain")))
+
+    start = seeds.select("host", F.col("seed").alias("trusted"), F.lit(1.0).alias("plain"), F.col("seed").alias("score"))
+    return settled(start, turn).select("host", "score")
+
+
+def chance_to_meet(seeds: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """(host, score): the chance that a random reader who starts at the host meets what ``seed`` is the share of.
 
     The reader opens a page of the host and, if that is none, follows one of the host's links with probability ``damping``.
     """
     seeds, edges = stored(seeds, "seeds"), stored(edges, "edges")
-    scores = seeds.select("host", F.col("seed").alias("score"))
-    for turn in range(1, turns + 1):
+
+    def turn(scores: DataFrame) -> DataFrame:
         ahead = (edges.join(scores, edges["dst"] == scores["host"])
                  .groupBy("src").agg(F.avg("score").alias("ahead")))
-        scores = (seeds.join(ahead, seeds["host"] == ahead["src"], "left").select("host", (
+        return (seeds.join(ahead, seeds["host"] == ahead["src"], "left").select("host", (
             F.col("seed") + (1 - F.col("seed")) * damping * F.coalesce("ahead", F.lit(0.0))).alias("score")))
-        if turn % TURNS_PER_TABLE == 0 or turn == turns:
-            scores = stored(scores, "scores")
-    return scores
+
+    return settled(seeds.select("host", F.col("seed").alias("score")), turn)
 
 
-def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], damping: float = 0.85, turns: int = 9,
+def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], damping: float = 0.85,
                limit: float = 0.5) -> DataFrame:
     """Per row of ``pages`` (page_id, url, html): page_id, host, path, rule and verdict (``allow`` or ``block``).
 
@@ -123,8 +145,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], damping: flo
               .join(known, "host", "left_anti"))
     hosts = stored(known.unionByName(beyond, allowMissingColumns=True).fillna(0), "all-hosts")
     share = lambda n: F.when(F.col("pages") > 0, F.col(n) / F.col("pages")).otherwise(0.0)
-    trust = spread(hosts.select("host", share("allowed").alias("seed")), edges, damping, turns)
-    distrust = chance_to_meet(hosts.select("host", share("blocked").alias("seed")), edges, damping, turns)
+    trust = trust_share(hosts.select("host", share("allowed").alias("seed")), edges, damping)
+    distrust = chance_to_meet(hosts.select("host", share("blocked").alias("seed")), edges, damping)
     judged = stored(
         trust.select("host", F.col("score").alias("trust"))
         .join(distrust.select("host", F.col("score").alias("distrust")), "host")

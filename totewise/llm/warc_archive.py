@@ -26,7 +26,8 @@ DICTIONARY_FRAME, FILLER_FRAME = 0x184D2A5D, 0x184D2A50
 FRAME_HEADER = "<II"
 LINE_FEED_FILLER = struct.pack(FRAME_HEADER, FILLER_FRAME, 1)
 DICTIONARY_BYTES = 112 << 10
-# The dictionary is learned from the start of so many pages, picked by a hash of their id. All pages are archived whole.
+# The dictionary is learned from records of so many pages, picked by hash, with a stretch of the payload from any place in it.
+# All pages are archived whole.
 SAMPLED_PAGES, SAMPLED_BYTES = 2000, 16 << 10
 LEAST_SHARED_BYTES = 100
 LEVEL = 9
@@ -34,25 +35,37 @@ LEVEL = 9
 HEADER = re.compile(rb"([^:\r\n]+): ?([^\r\n]*)\r\n")
 
 
+def sampled(pages: DataFrame) -> DataFrame:
+    """Some pages, each once. Only hashes are sorted to pick them; payloads are fetched for the picked ones alone."""
+    at = F.xxhash64("page_id", "payload")
+    picked = stored(pages.filter(F.length("payload") > 0).select(at.alias("_at")).distinct()
+                    .orderBy("_at").limit(SAMPLED_PAGES), "sampled-pages")
+    return pages.withColumn("_at", at).join(F.broadcast(picked), "_at").dropDuplicates(["_at"]).drop("_at")
+
+
 def train_dictionary(pages: DataFrame) -> bytes:
-    """A dictionary from sampled payloads; empty if there is too little to learn from."""
-    sample = (pages.select(F.substring("payload", 1, SAMPLED_BYTES).alias("payload"),
-                           F.xxhash64("page_id", "digest").alias("at"))
-              .filter(F.length("payload") > 0).orderBy("at").limit(SAMPLED_PAGES).toArrow())
-    samples = sample["payload"].to_pylist()
+    """A dictionary from the records of these pages; empty if there is too little to learn from."""
+    places = F.greatest(F.length("payload") - SAMPLED_BYTES, F.lit(0)) + 1
+    stretch = F.substring("payload", (F.pmod(F.xxhash64("digest"), places) + 1).cast("int"), F.lit(SAMPLED_BYTES))
+    samples = [record(**row) for row in pages.withColumn("payload", stretch).toArrow().to_pylist()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes() if len(samples) >= 8 else b""
     except zstandard.ZstdError:
         return b""
 
 
-def with_roles(pages: DataFrame) -> DataFrame:
-    """Add ``refers_to``: for a payload of 100 bytes or more that a page with a smaller id also has, the smallest such id."""
-    first = stored(pages.filter(F.length("payload") >= LEAST_SHARED_BYTES).groupBy("digest")
-                   .agg(F.min("page_id").alias("_first"), F.max("page_id").alias("_last"))
-                   .filter("_first < _last").select("digest", "_first"), "first-pages")
+def first_pages(pages: DataFrame) -> DataFrame:
+    """For each payload of 100 bytes or more that several pages have, its digest and the smallest page_id."""
+    return stored(pages.filter(F.length("payload") >= LEAST_SHARED_BYTES).groupBy("digest")
+                  .agg(F.min("page_id").alias("_first"), F.max("page_id").alias("_last"))
+                  .filter("_first < _last").select("digest", "_first"), "first-pages")
+
+
+def with_roles(pages: DataFrame, first: DataFrame) -> DataFrame:
+    """What a record needs: page_id, url, digest, payload and ``refers_to``, the first page with the same payload if that is another."""
     return (pages.join(first, "digest", "left")
-            .withColumn("refers_to", F.when(F.col("page_id") > F.col("_first"), F.col("_first"))).drop("_first"))
+            .withColumn("refers_to", F.when(F.col("page_id") > F.col("_first"), F.col("_first")))
+            .select("page_id", "url", "digest", "payload", "refers_to"))
 
 
 def record(page_id: int | None, url: str | None, digest: str, payload: bytes, refers_to: int | None) -> bytes:
@@ -86,8 +99,10 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     """Archive one record per page. Null payloads are empty. Pages that repeat id and payload get a record each."""
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"),
                         F.coalesce(F.col(payload_col).cast("string"), F.lit("")).cast("binary").alias("payload"))
-    rows = rows.withColumn("digest", F.sha2("payload", 256))
-    learned = rows.sparkSession.sparkContext.broadcast(train_dictionary(rows))
+    digest = F.sha2("payload", 256)
+    first = first_pages(rows.withColumn("digest", digest))
+    learned = rows.sparkSession.sparkContext.broadcast(
+        train_dictionary(with_roles(sampled(rows).withColumn("digest", digest), first)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = learned.value
@@ -102,7 +117,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
                     [start + packer.compress(record(**row)) + LINE_FEED_FILLER], pa.binary())], ["value"])
 
     # Rebalancing keeps archives near the advisory partition size, however the join dealt the pages.
-    (with_roles(rows).select("page_id", "url", "digest", "payload", "refers_to").hint("rebalance", "page_id")
+    (with_roles(rows.withColumn("digest", digest), first).hint("rebalance", "page_id")
      .mapInArrow(run, "value binary").select(F.col("value").cast("string"))
      .write.option("lineSep", "\n").text(path))
 
