@@ -292,3 +292,16 @@ def test_cards_and_addresses_are_found_inside_longer_runs(spark):
     found = {i: {(s.kind, texts[i][s.start:s.end]) for s in r.spans} for i, r in got.items()}
     assert found == {1: {("card", card), ("card", other)}, 2: {("card", dotted)}, 3: {("ip", "10.0.0.255")}, 4: set()}
     assert not any(r.base for r in got.values())
+
+
+def test_all_strict_candidates_are_examples(spark, monkeypatch):
+    """Made-up numbers, more of them than a small sample would hold."""
+    kept = []
+    monkeypatch.setattr(personal_data, "stored", lambda df, name: kept.append(df.cache()) or kept[-1])
+    number = F.lpad(F.col("id").cast("string"), 10, "0")
+    strict = spark.range(60_000).select(
+        F.lit("phone").alias("kind"), F.concat(F.lit("+"), F.when(F.col("id") % 2 == 0, number).otherwise(F.right(number, F.lit(6)))).alias("match"),
+        F.lit("call ").alias("left"), F.lit(" now").alias("right"), (F.col("id") % 2 == 0).alias("valid"))
+    wide = spark.createDataFrame([("phone", "0123 456 789", "call ", " now")], "kind string, match string, left string, right string")
+    assert personal_data.choose(strict, wide).count() == 1
+    assert kept[0].count() == 60_000
