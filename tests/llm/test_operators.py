@@ -205,6 +205,21 @@ def test_suffix_tree_keeps_contexts_that_are_a_small_share_of_a_large_text(spark
     assert all(joined[i].score == pytest.approx(r.score) for i, r in held.items())
 
 
+def test_only_frequent_followers_are_shuffled(spark, monkeypatch):
+    """Made-up words: each occurs once a row, the frequent ones in eight rows over several tasks."""
+    monkeypatch.setattr(suffix_tree, "KEYS_AT_ONCE", 3000)
+    often, rare = [f"often{i}" for i in range(500)], [f"rare{i}" for i in range(4000)]
+    texts = [(" ".join([*often, *(rare if i < 7 else [])]),) for i in range(8)]
+    docs = spark.createDataFrame(texts, "text string").repartition(4)
+    bits = suffix_tree.marks_of_frequent(docs, lambda t: suffix_tree.tokens_of(t)[0], 1 << 20)
+    hashes = spark.createDataFrame([(" ".join(often),), (" ".join(rare),)], "text string")
+    words = [suffix_tree.count_words(hashes.filter(F.col("text").startswith(w))).toArrow()["word"].to_numpy().view(np.uint64)
+             for w in ("often", "rare")]
+    end = np.array([suffix_tree.END])
+    assert suffix_tree.marked(bits, words[0]).all() and suffix_tree.marked(bits, end).all()
+    assert suffix_tree.marked(bits, np.setdiff1d(words[1], end)).mean() < 0.05
+
+
 def test_sketches_never_rule_out_a_link():
     rng = np.random.default_rng(0)
     for size in (1, 5, 50, 400, 3000, 20_000):
