@@ -30,3 +30,26 @@ def test_pieces_encode_like_whole_texts(monkeypatch, tokens, pieces):
                 got += [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])]
     expected = [tokenizer.encode(t or "", add_special_tokens=False).ids + [7] for t in texts]
     assert got == expected * 2
+
+
+class Counting:
+    """A tokenizer that counts the texts it is given."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.texts = tokenizer, 0
+
+    def encode_batch_fast(self, texts, **options):
+        self.texts += len(texts)
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+    def __getattr__(self, name):
+        return getattr(self.tokenizer, name)
+
+
+def test_different_words_are_encoded_many_at_once():
+    tokenizer = Counting(Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    text = "".join(f" w{x}\xe9 {x}<|endoftext|>\n{x}," for x in range(2000))
+    (_, part), = in_parts(pa.RecordBatch.from_pydict({"text": [text]}))
+    (_, _, ids), = encode_texts(PieceIds(tokenizer), part, 7)
+    assert tokenizer.texts < 60
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [7]
